@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from ..schemas import MONEY, MONEY_SUM
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def zero() -> Column:
+    """0.00 as a price."""
+    return F.lit(0).cast(MONEY)
 
 
 def price_or_zero(price: Column) -> Column:
     """A price safe to show: NULL reads as 0.00."""
-    return F.coalesce(price, ZERO).cast(MONEY)
+    return F.coalesce(price, zero()).cast(MONEY)
 
 
 def line_value(price: Column, qty: Column) -> Column:

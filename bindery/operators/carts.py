@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import ZERO, line_value, money_text, price_or_zero
+from ..functions.money import zero, line_value, money_text, price_or_zero
 from ..schemas import MONEY, MONEY_SUM
 from .catalog import genre_label
 
@@ -46,8 +46,8 @@ def cart_totals(carts: DataFrame, subtotals: DataFrame) -> DataFrame:
     values = _visible_value_by_cart(subtotals)
     return (carts.join(values, "cart_id", "left")
             .select("cart_id", "user_id",
-                    F.coalesce(F.col("total_amount"), ZERO).cast(MONEY).alias("stored_total"),
-                    F.coalesce(F.col("computed_total"), ZERO).cast(MONEY_SUM).alias("computed_total")))
+                    F.coalesce(F.col("total_amount"), zero()).cast(MONEY).alias("stored_total"),
+                    F.coalesce(F.col("computed_total"), zero()).cast(MONEY_SUM).alias("computed_total")))
 
 
 def checkout_ready(carts: DataFrame, subtotals: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def checkout_ready(carts: DataFrame, subtotals: DataFrame) -> DataFrame:
     values = _visible_value_by_cart(subtotals)
     return (carts.join(values, "cart_id")
             .select("cart_id", "user_id",
-                    F.coalesce(F.col("total_amount"), ZERO).cast(MONEY).alias("stored_total"),
+                    F.coalesce(F.col("total_amount"), zero()).cast(MONEY).alias("stored_total"),
                     F.col("computed_total").cast(MONEY_SUM).alias("computed_total")))
 
 
@@ -72,7 +72,7 @@ def cart_summary(carts: DataFrame, lines: DataFrame) -> DataFrame:
     item = F.struct(F.col("cart_item_id"), F.col("id").alias("book_id"), F.col("title"),
                     F.col("price"), F.col("qty"))
     items = lines.groupBy("cart_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
-    total = F.coalesce(F.col("total_amount"), ZERO).cast(MONEY)
+    total = F.coalesce(F.col("total_amount"), zero()).cast(MONEY)
     return (carts.join(items, "cart_id", "left")
             .withColumn("items", F.coalesce(F.col("items"), F.array().cast(items.schema["items"].dataType)))
             .select("cart_id", "user_id", "items",

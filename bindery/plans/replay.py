@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import ZERO, line_value
+from ..functions.money import zero, line_value
 from ..functions.time import utc_day
 from ..operators import commands as ops
 from ..operators import replay as rp
@@ -113,8 +113,8 @@ def replayed_cart_summary(spark: SparkSession, base: str, write: bool = True) ->
     summary = (result.heads.join(per_user, "user_id", "left")
                .select("user_id", "cart_id",
                        F.coalesce("items", empty).alias("items"),
-                       F.coalesce("total_amount", ZERO).cast(MONEY).alias("stored_total"),
-                       F.coalesce("computed_total", ZERO.cast(MONEY_SUM)).cast(MONEY_SUM)
+                       F.coalesce("total_amount", zero()).cast(MONEY).alias("stored_total"),
+                       F.coalesce("computed_total", zero().cast(MONEY_SUM)).cast(MONEY_SUM)
                         .alias("computed_total"))
                .withColumn("ready", F.size("items") > 0))
     if not write:
