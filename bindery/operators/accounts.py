@@ -20,6 +20,8 @@ from .commands import distinct_by_seq
 from .ordered import number_rows, scan_last
 
 MISSING_FIELDS = "missing_fields"
+# Carried session state sorts before every event of the log.
+_BEFORE_LOG = -(2 ** 63)
 DUPLICATE_EMAIL = "duplicate_email"
 DEFAULT_ROLE = "buyer"
 
@@ -146,26 +148,34 @@ def classify_logins(users: DataFrame, events: DataFrame, registration: Registrat
 
 
 def attribute_sessions(events: DataFrame, logins: DataFrame, registration: Registration,
-                       block_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                       block_micros: int = MICROS_PER_HOUR,
+                       carried: DataFrame | None = None) -> DataFrame:
     """The user logged in on each event's session right after the event.
 
     Accepted registrations and successful logins set the session's user, logouts clear
     it, and everything else (visits, refused registrations, failed logins) keeps it.
     The last change at or before each event is found with a block-split scan per
-    session, so a very busy session does not end up in one task.
+    session, so a very busy session does not end up in one task.  ``carried``
+    (session_id, user_id) gives the user already logged in on sessions before the
+    first of these events, when a log is handled in parts.
     """
     logged = distinct_by_seq(events).select("seq", "ts", "session_id", "action")
+    block = time_block(F.col("ts"), block_micros)
     changes = (registration.accepted.select("seq", "user_id")
                .unionByName(logins.where(F.col("success")).select("seq", "user_id"))
                .withColumn("_set", F.lit(True)))
-    marked = logged.join(changes, "seq", "left")
+    marked = logged.join(changes, "seq", "left").withColumn("_block", block)
+    if carried is not None:
+        marked = marked.unionByName(carried.select(
+            F.lit(_BEFORE_LOG).alias("seq"), F.lit(None).cast("timestamp").alias("ts"),
+            "session_id", F.lit(None).cast("string").alias("action"), "user_id",
+            F.lit(True).alias("_set"), F.lit(_BEFORE_LOG).alias("_block")))
     change = (F.when(F.col("_set"), F.struct(F.col("user_id").alias("user")))
                .when(F.col("action") == "logout",
                      F.struct(F.lit(None).cast("bigint").alias("user"))))
-    scanned = scan_last(marked.withColumn("_block", time_block(F.col("ts"), block_micros)),
-                        ["session_id"], "seq", "_block", change, "_state")
-    return scanned.select("seq", "ts", "session_id", "action",
-                          F.col("_state.user").alias("user_id"))
+    scanned = scan_last(marked, ["session_id"], "seq", "_block", change, "_state")
+    return (scanned.where(F.col("seq") != _BEFORE_LOG)
+            .select("seq", "ts", "session_id", "action", F.col("_state.user").alias("user_id")))
 
 
 def login_failures_by_email(logins: DataFrame) -> DataFrame:
