@@ -173,7 +173,7 @@ def attribute_sessions(events: DataFrame, logins: DataFrame, registration: Regis
     change = (F.when(F.col("_set"), F.struct(F.col("user_id").alias("user")))
                .when(F.col("action") == "logout",
                      F.struct(F.lit(None).cast("bigint").alias("user"))))
-    scanned = scan_last(marked, ["session_id"], "seq", "_block", change, "_state")
+    scanned = scan_last(marked, ["session_id"], "seq", "_block", {"_state": change})
     return (scanned.where(F.col("seq") != _BEFORE_LOG)
             .select("seq", "ts", "session_id", "action", F.col("_state.user").alias("user_id")))
 

@@ -41,56 +41,56 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], out: str) -> DataF
             .drop("_range", "_local", "_shift"))
 
 
-def _block_frame(keys: Sequence[str], block: str) -> list[str]:
-    return [*keys, block]
+def _scan(df: DataFrame, keys: Sequence[str], order: str, block: str,
+          values: dict[str, Column], forward: bool, inclusive: bool) -> DataFrame:
+    part = [*keys, block]
+    names = {out: f"_v{i}" for i, out in enumerate(values)}
+    df = df.select("*", *[col.alias(names[out]) for out, col in values.items()])
+    if forward:
+        bounds = (Window.unboundedPreceding, 0 if inclusive else -1)
+        pick, block_pick = F.last, F.max_by
+        carry_frame = (Window.unboundedPreceding, -1)
+    else:
+        bounds = (0 if inclusive else 1, Window.unboundedFollowing)
+        pick, block_pick = F.first, F.min_by
+        carry_frame = (1, Window.unboundedFollowing)
+    within = Window.partitionBy(*part).orderBy(order).rowsBetween(*bounds)
+    scanned = df.select("*", *[pick(v, ignorenulls=True).over(within).alias(f"{v}_in")
+                               for v in names.values()])
+    summary = df.groupBy(*part).agg(*[
+        block_pick(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"{v}_b")
+        for v in names.values()])
+    across = Window.partitionBy(*keys).orderBy(block).rowsBetween(*carry_frame)
+    carry = summary.select(*part, *[pick(f"{v}_b", ignorenulls=True).over(across).alias(f"{v}_c")
+                                    for v in names.values()])
+    joined = scanned.join(carry, part, "left")
+    return joined.select(
+        *[c for c in df.columns if c not in names.values()],
+        *[F.coalesce(f"{v}_in", f"{v}_c").alias(out) for out, v in names.items()])
 
 
 def scan_last(df: DataFrame, keys: Sequence[str], order: str, block: str,
-              value: Column, out: str, inclusive: bool = True) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` at or before each row within ``keys``.
+              values: dict[str, Column], inclusive: bool = True) -> DataFrame:
+    """For each ``out: value`` pair, add ``out``: the last non-NULL ``value`` at or
+    before each row (by ``order``) among the rows of the same ``keys``.
 
-    Rows are ordered by ``order``; with ``inclusive=False`` the row itself is skipped.
-    ``block`` must never decrease as ``order`` grows within a key.  Key columns must
-    not be NULL.  ``value`` may be a struct, to carry several columns at once.
+    With ``inclusive=False`` the row itself is skipped.  ``block`` must never decrease
+    as ``order`` grows within a key; key columns must not be NULL.  A value may be a
+    struct, to carry several columns from the same row.  All values share one pass.
     """
-    part = _block_frame(keys, block)
-    df = df.withColumn("_val", value)
-    upper = 0 if inclusive else -1
-    within = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
-    scanned = df.withColumn("_in", F.last("_val", ignorenulls=True).over(within))
-    summary = (df.groupBy(*part)
-               .agg(F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(order))).alias("_b")))
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*part, F.last("_b", ignorenulls=True).over(before).alias("_carry"))
-    return (scanned.join(carry, part, "left")
-            .withColumn(out, F.coalesce("_in", "_carry"))
-            .drop("_val", "_in", "_carry"))
+    return _scan(df, keys, order, block, values, True, inclusive)
 
 
 def scan_next(df: DataFrame, keys: Sequence[str], order: str, block: str,
-              value: Column, out: str, inclusive: bool = True) -> DataFrame:
-    """Add ``out``: the first non-NULL ``value`` at or after each row within ``keys``.
-
-    The mirror image of ``scan_last``, with the same requirements.
-    """
-    part = _block_frame(keys, block)
-    df = df.withColumn("_val", value)
-    lower = 0 if inclusive else 1
-    within = Window.partitionBy(*part).orderBy(order).rowsBetween(lower, Window.unboundedFollowing)
-    scanned = df.withColumn("_in", F.first("_val", ignorenulls=True).over(within))
-    summary = (df.groupBy(*part)
-               .agg(F.min_by("_val", F.when(F.col("_val").isNotNull(), F.col(order))).alias("_b")))
-    after = Window.partitionBy(*keys).orderBy(block).rowsBetween(1, Window.unboundedFollowing)
-    carry = summary.select(*part, F.first("_b", ignorenulls=True).over(after).alias("_carry"))
-    return (scanned.join(carry, part, "left")
-            .withColumn(out, F.coalesce("_in", "_carry"))
-            .drop("_val", "_in", "_carry"))
+              values: dict[str, Column], inclusive: bool = True) -> DataFrame:
+    """The mirror image of ``scan_last``: the first non-NULL value at or after each row."""
+    return _scan(df, keys, order, block, values, False, inclusive)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, block: str,
                 value: Column, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows at or before each row in ``keys``."""
-    part = _block_frame(keys, block)
+    """Add ``out``: the sum of ``value`` (NULL as 0) over the rows at or before each row."""
+    part = [*keys, block]
     df = df.withColumn("_val", F.coalesce(value, F.lit(0)))
     within = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = df.withColumn("_in", F.sum("_val").over(within))

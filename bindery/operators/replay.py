@@ -149,7 +149,7 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
     segmented = scan_next(
         visible.unionByName(terminators).withColumn("_block", _block(block_micros)),
         ["user_id"], "seq", "_block",
-        F.when(kind.isin("clear", "pay"), F.col("seq")), "segment")
+        {"segment": F.when(kind.isin("clear", "pay"), F.col("seq"))})
     segmented = (segmented.withColumn("segment", F.coalesce("segment", F.lit(OPEN_SEGMENT)))
                  .persist(StorageLevel.MEMORY_AND_DISK))
     at_segment_end = fold_lines(segmented.where(kind.isin("add", "set", "del")),

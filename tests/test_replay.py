@@ -118,3 +118,22 @@ def test_random_logs_match_model(spark):
         "cart_commands": [dict(zip(["seq", "user_id", "action", "book_id", "qty_raw"], c)) for c in log],
     }
     assert got == expected(rows)
+
+
+def test_line_history_matches_model(spark):
+    from bindery.operators.history import line_history
+    books, carts, items, cmds = small_shop(spark)
+    heads = ops.cart_heads(carts)
+    lines = ops.start_lines(heads, items).drop("cart_id")
+    result = rp.replay(heads, lines, cmds, books, carts.select(F.max("cart_id")).scalar(), 60_000_000)
+    got = sorted(((r.seq, r.user_id, r.book_id, r.quantity)
+                  for r in line_history(result, lines, 60_000_000).collect()),
+                 key=lambda r: (r[0], repr(r[2])))
+    rows = {
+        "books": [dict(zip(["book_id", "title", "author", "price", "genre"], b)) for b in BOOKS],
+        "carts": [dict(zip(["cart_id", "user_id", "total_amount"], c)) for c in CARTS],
+        "cart_items": [dict(zip(["cart_item_id", "cart_id", "book_id", "quantity"], i)) for i in ITEMS],
+        "cart_commands": [dict(zip(["seq", "user_id", "action", "book_id", "qty_raw"], c)) for c in COMMANDS],
+    }
+    model = shop_model.replay(rows["books"], rows["carts"], rows["cart_items"], rows["cart_commands"])
+    assert got == model["history"]
