@@ -75,12 +75,14 @@ def register(users: DataFrame, events: DataFrame) -> Registration:
              .withColumn("_stored", F.coalesce("_stored", F.lit(False))))
     winners = keyed.where(~F.col("_stored") & (F.col("seq") == F.col("first_seq")))
     top = users.select(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
+    # Accepted registrations feed logins, sessions and the users table; keep them.
     accepted = (number_rows(winners, ["seq"], "_rank")
                 .select("seq", "ts", "session_id", "email_key",
                         (top + F.col("_rank")).alias("user_id"),
                         F.col("name").alias("username"),
                         F.col("email_key").alias("email"), "credential",
-                        F.lit(DEFAULT_ROLE).alias("role")))
+                        F.lit(DEFAULT_ROLE).alias("role"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
     duplicates = (keyed.where(F.col("_stored") | (F.col("seq") != F.col("first_seq")))
                   .select("seq", "ts", "session_id", "email", "email_key",
                           F.lit(DUPLICATE_EMAIL).alias("reason"),

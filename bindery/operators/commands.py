@@ -36,9 +36,8 @@ def with_quantity_change(commands: DataFrame) -> DataFrame:
     """Add ``op`` and ``amount``: what an add or update does with its posted quantity."""
     staged = (commands.withColumn("_value", posted_number(F.col("qty_raw")))
               .withColumn("_change", quantity_change(F.col("action"), F.col("_value"))))
-    return (staged.withColumn("op", F.col("_change.op"))
-            .withColumn("amount", F.col("_change.amount"))
-            .drop("_value", "_change"))
+    return staged.select(*commands.columns, F.col("_change.op").alias("op"),
+                         F.col("_change.amount").alias("amount"))
 
 
 def normalize_commands(commands: DataFrame) -> DataFrame:
@@ -53,13 +52,17 @@ def require_login(commands: DataFrame) -> DataFrame:
             .select("seq", "action", F.lit(UNAUTHENTICATED).alias("reason")))
 
 
+def catalog_ids(books: DataFrame) -> DataFrame:
+    """The catalog's book ids, flagged; one shape everywhere so its broadcast is reused."""
+    return books.select("book_id", F.lit(True).alias("_listed"))
+
+
 def with_catalog_flag(commands: DataFrame, books: DataFrame) -> DataFrame:
     """Add ``in_catalog``: the posted book id is positive and names a catalog book."""
-    catalog = books.select("book_id", F.lit(True).alias("_listed"))
+    catalog = catalog_ids(books)
+    listed = F.coalesce(F.col("_listed"), F.lit(False)) & F.coalesce(F.col("book_id") > 0, F.lit(False))
     return (commands.join(catalog, "book_id", "left")
-            .withColumn("in_catalog", F.coalesce(F.col("_listed"), F.lit(False))
-                        & (F.col("book_id") > 0))
-            .drop("_listed"))
+            .select(*commands.columns, listed.alias("in_catalog")))
 
 
 def validate_adds(commands: DataFrame, books: DataFrame) -> DataFrame:

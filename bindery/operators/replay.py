@@ -34,7 +34,8 @@ from ..functions.money import line_value, price_or_zero
 from ..functions.time import MICROS_PER_HOUR, time_block
 from ..schemas import MONEY
 from .commands import (BAD_QUANTITY, EMPTY_CART, UNAUTHENTICATED, UNKNOWN_BOOK,
-                       distinct_by_seq, with_catalog_flag, with_quantity_change)
+                       catalog_ids, distinct_by_seq, with_catalog_flag,
+                       with_quantity_change)
 from .ordered import number_rows, scan_next
 
 # Start lines are ordered before every command of the log.
@@ -59,13 +60,13 @@ def prepare_commands(commands: DataFrame, books: DataFrame) -> DataFrame:
     reason = (F.when(F.col("user_id").isNull(), F.lit(UNAUTHENTICATED))
                .when((action == "add") & ~F.col("in_catalog"), F.lit(UNKNOWN_BOOK))
                .when(F.col("op") == BAD_QUANTITY, F.lit(BAD_QUANTITY)))
-    kind = (F.when(F.col("reason").isNotNull(), F.lit(None).cast("string"))
+    kind = (F.when(reason.isNotNull(), F.lit(None).cast("string"))
              .when(action == "add", F.lit("add"))
              .when((action == "update") & book.isNotNull(),
                    F.when(F.col("op") == "set", F.lit("set")).otherwise(F.lit("del")))
              .when((action == "remove") & book.isNotNull(), F.lit("del"))
              .when(action.isin("clear", "pay"), action))
-    return cmds.withColumn("reason", reason).withColumn("kind", kind)
+    return cmds.withColumns({"reason": reason, "kind": kind})
 
 
 def fold_lines(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -138,12 +139,12 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
 
     start = lines.select("user_id", "book_id", F.lit(START_SEQ).alias("seq"),
                          F.lit(None).cast("timestamp").alias("ts"), F.lit("add").alias("kind"),
-                         F.col("quantity").alias("amount"))
+                         F.col("quantity").alias("amount")).persist(StorageLevel.MEMORY_AND_DISK)
     changes = cmds.where(kind.isin("add", "set", "del")).select(*line_cols)
     terminators = cmds.where(kind.isin("clear", "pay")).select(*line_cols)
 
     # Which payments find a payable line: fold catalog lines per segment.
-    catalog = books.select("book_id")
+    catalog = catalog_ids(books)
     visible = (start.join(catalog, "book_id", "left_semi")
                .unionByName(changes.where(F.col("book_id") > 0).join(catalog, "book_id", "left_semi")))
     segmented = scan_next(
@@ -156,7 +157,9 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
                                 ["user_id", "segment", "book_id"])
     pays = terminators.where(kind == "pay").select("seq", "ts", "user_id")
     payable = at_segment_end.select("user_id", F.col("segment").alias("seq")).distinct()
-    payments = pays.join(payable, ["user_id", "seq"], "left_semi")
+    # Accepted payments feed the final lines, the carts and the refusals; keep them.
+    payments = (pays.join(payable, ["user_id", "seq"], "left_semi")
+                .persist(StorageLevel.MEMORY_AND_DISK))
     baskets = (at_segment_end.withColumnRenamed("segment", "seq")
                .join(payments, ["user_id", "seq"])
                .select("seq", "ts", "user_id", "book_id", "quantity"))
@@ -190,7 +193,7 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
                      F.lit(EMPTY_CART).alias("reason")))
     return Replay(commands=cmds, lines=final_lines, heads=final_heads,
                   rejects=refused.unionByName(empty), payments=payments, baskets=baskets,
-                  cached=[cmds, segmented])
+                  cached=[cmds, start, segmented, payments])
 
 
 def priced_baskets(baskets: DataFrame, books: DataFrame) -> DataFrame:

@@ -79,11 +79,14 @@ class AccountStream:
         ready = ready.persist()
         ready_top = ready.agg(F.max("seq")).first()[0]
         new_users, new_sessions, attributed, registration, _ = self._apply(users, sessions, ready)
+        attributed = attributed.persist()
         marks = [x for x in (applied, ready_top) if x is not None]
         meta = self.spark.createDataFrame([(newest, max(marks) if marks else None)], _META)
         self.store.commit(version, batch_id, {
             "users": new_users, "sessions": new_sessions, "pending": held,
             "attributed": attributed, "rejects": registration.refused, "meta": meta})
+        attributed.unpersist()
+        registration.accepted.unpersist()
         ready.unpersist()
 
     def run(self, folder: str, checkpoint: str, files_per_batch: int | None = None,

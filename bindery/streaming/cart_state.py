@@ -76,16 +76,19 @@ class CartStateStream:
         ready = ready.persist()
         result = rp.replay(heads, lines, ready, self.books, F.lit(top), self.block_micros)
         new_heads = result.heads.persist()
+        new_lines = result.lines.persist()
+        new_rejects = result.rejects.persist()
         ready_top = ready.agg(F.max("seq")).first()[0]
         new_top = max(top, new_heads.agg(F.max("cart_id")).first()[0] or top)
         meta = self.spark.createDataFrame(
             [(newest, max(x for x in (applied, ready_top) if x is not None)
               if (applied is not None or ready_top is not None) else None, new_top)], _META)
         self.store.commit(version, batch_id, {
-            "heads": new_heads, "lines": result.lines, "pending": held,
-            "rejects": result.rejects, "meta": meta})
+            "heads": new_heads, "lines": new_lines, "pending": held,
+            "rejects": new_rejects, "meta": meta})
         result.release()
-        new_heads.unpersist()
+        for frame in (new_heads, new_lines, new_rejects):
+            frame.unpersist()
         ready.unpersist()
 
     def run(self, folder: str, checkpoint: str, files_per_batch: int | None = None,
