@@ -137,3 +137,28 @@ def test_line_history_matches_model(spark):
     }
     model = shop_model.replay(rows["books"], rows["carts"], rows["cart_items"], rows["cart_commands"])
     assert got == model["history"]
+
+
+@pytest.mark.parametrize("large", [1, 2, 3, 100])
+def test_bought_together_matches_brute_force(spark, large):
+    from itertools import combinations
+
+    from bindery.operators.history import bought_together
+    import random
+    rng = random.Random(3)
+    rows = []
+    for seq in range(1, 40):
+        for book in rng.sample(range(1, 9), rng.randint(1, 6)):
+            rows.append((seq, book, rng.randint(1, 4)))
+    baskets = spark.createDataFrame(rows, "seq long, book_id long, quantity long")
+    got = {(r.book_a, r.book_b): (r.baskets, r.units_a, r.units_b)
+           for r in bought_together(baskets, large=large).collect()}
+    by_seq = {}
+    for seq, book, qty in rows:
+        by_seq.setdefault(seq, {})[book] = qty
+    counts = {}
+    for held in by_seq.values():
+        for a, b in combinations(sorted(held), 2):
+            n, ua, ub = counts.get((a, b), (0, 0, 0))
+            counts[(a, b)] = (n + 1, ua + held[a], ub + held[b])
+    assert got == {k: v for k, v in counts.items() if v[0] >= 2}
