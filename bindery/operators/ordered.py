@@ -57,16 +57,20 @@ def _scan(df: DataFrame, keys: Sequence[str], order: str, block: str,
     within = Window.partitionBy(*part).orderBy(order).rowsBetween(*bounds)
     scanned = df.select("*", *[pick(v, ignorenulls=True).over(within).alias(f"{v}_in")
                                for v in names.values()])
-    summary = df.groupBy(*part).agg(*[
+    # Summarised from the scanned rows, so the summary reuses the window's partitioning.
+    summary = scanned.groupBy(*part).agg(*[
         block_pick(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"{v}_b")
         for v in names.values()])
     across = Window.partitionBy(*keys).orderBy(block).rowsBetween(*carry_frame)
     carry = summary.select(*part, *[pick(f"{v}_b", ignorenulls=True).over(across).alias(f"{v}_c")
                                     for v in names.values()])
-    joined = scanned.join(carry, part, "left")
+    # Null-safe, so a NULL key (say, a stored line without a book) keeps its carry.
+    s, c = scanned.alias("_s"), carry.alias("_c")
+    cond = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_c.{k}")) for k in part]
+    joined = s.join(c, cond, "left")
     return joined.select(
-        *[c for c in df.columns if c not in names.values()],
-        *[F.coalesce(f"{v}_in", f"{v}_c").alias(out) for out, v in names.items()])
+        *[F.col(f"_s.{col}") for col in df.columns if col not in names.values()],
+        *[F.coalesce(F.col(f"_s.{v}_in"), F.col(f"_c.{v}_c")).alias(out) for out, v in names.items()])
 
 
 def scan_last(df: DataFrame, keys: Sequence[str], order: str, block: str,

@@ -69,35 +69,32 @@ def prepare_commands(commands: DataFrame, books: DataFrame) -> DataFrame:
     return cmds.withColumns({"reason": reason, "kind": kind})
 
 
-def fold_lines(events: DataFrame, keys: list[str]) -> DataFrame:
+def fold_lines(events: DataFrame, keys: list[str], block: str = "_block") -> DataFrame:
     """Fold each line's ``add``/``set``/``del`` events (``seq``, ``kind``, ``amount``).
 
     Returns ``keys`` and ``quantity`` for the lines that exist after the last event.
-    Two aggregation passes replace an ordered loop: the first finds the last delete and
-    the last set, the second sums the adds after them.  Both aggregate map-side, so a
-    line with a very large number of events costs no more per task than any other.
+    A block-split scan tells every add whether a delete or a set follows it; then one
+    aggregation, combinable map-side, finds the last delete and set and sums the adds
+    after them.  No per-line result is joined back to the events, so a line with a huge
+    number of events is spread over many tasks like any other.
     """
     kind, seq = F.col("kind"), F.col("seq")
-    marks = events.groupBy(*keys).agg(
-        F.max(F.when(kind == "del", seq)).alias("_del"),
+    scanned = scan_next(events, keys, "seq", block,
+                        {"_next_del": F.when(kind == "del", seq),
+                         "_next_set": F.when(kind == "set", seq)}, inclusive=False)
+    live = (kind == "add") & F.col("_next_del").isNull()
+    last = live & F.col("_next_set").isNull()
+    sums = scanned.groupBy(*keys).agg(
         F.max(F.when(kind == "set", seq)).alias("_set"),
-        F.max_by("amount", F.when(kind == "set", seq)).alias("_set_to"))
-    adds = events.where(kind == "add").select(*keys, "seq", "amount").alias("a")
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys]
-    after_delete = (adds.join(marks.alias("m"), cond)
-                    .select(*[F.col(f"a.{k}").alias(k) for k in keys], "a.seq", "a.amount",
-                            "m._del", "m._set", "m._set_to")
-                    .where(F.col("_del").isNull() | (F.col("seq") > F.col("_del"))))
-    sums = after_delete.groupBy(*keys).agg(
-        F.min("seq").alias("_created"),
-        F.sum("amount").alias("_added"),
-        F.sum(F.when(F.col("_set").isNull() | (F.col("seq") > F.col("_set")), F.col("amount")))
-         .alias("_added_after_set"),
-        F.max("_set").alias("_set"), F.max("_set_to").alias("_set_to"))
+        F.max_by("amount", F.when(kind == "set", seq)).alias("_set_to"),
+        F.min(F.when(live, seq)).alias("_created"),
+        F.sum(F.when(live, F.col("amount"))).alias("_added"),
+        F.sum(F.when(last, F.col("amount"))).alias("_added_after_set"))
     set_counts = F.col("_set").isNotNull() & (F.col("_set") > F.col("_created"))
     quantity = (F.when(set_counts, F.col("_set_to") + F.coalesce(F.col("_added_after_set"), F.lit(0)))
                  .otherwise(F.col("_added")))
-    return sums.select(*keys, quantity.cast("bigint").alias("quantity"))
+    return (sums.where(F.col("_created").isNotNull())
+            .select(*keys, quantity.cast("bigint").alias("quantity")))
 
 
 @dataclass
@@ -140,20 +137,27 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
     start = lines.select("user_id", "book_id", F.lit(START_SEQ).alias("seq"),
                          F.lit(None).cast("timestamp").alias("ts"), F.lit("add").alias("kind"),
                          F.col("quantity").alias("amount")).persist(StorageLevel.MEMORY_AND_DISK)
-    changes = cmds.where(kind.isin("add", "set", "del")).select(*line_cols)
     terminators = cmds.where(kind.isin("clear", "pay")).select(*line_cols)
 
-    # Which payments find a payable line: fold catalog lines per segment.
+    # Every line event and terminator gets its segment: the seq of the next clear or
+    # payment at or after it (a block-split scan per user).
     catalog = catalog_ids(books)
-    visible = (start.join(catalog, "book_id", "left_semi")
-               .unionByName(changes.where(F.col("book_id") > 0).join(catalog, "book_id", "left_semi")))
+    listed = F.coalesce(F.col("_listed"), F.lit(False)) & F.coalesce(F.col("book_id") > 0, F.lit(False))
+    start_rows = (start.join(catalog, "book_id", "left")
+                  .select(*line_cols, listed.alias("in_catalog")))
+    change_rows = cmds.where(kind.isin("add", "set", "del")).select(*line_cols, "in_catalog")
+    terminator_rows = terminators.withColumn("in_catalog", F.lit(False))
     segmented = scan_next(
-        visible.unionByName(terminators).withColumn("_block", _block(block_micros)),
+        start_rows.unionByName(change_rows).unionByName(terminator_rows)
+        .withColumn("_block", _block(block_micros)),
         ["user_id"], "seq", "_block",
         {"segment": F.when(kind.isin("clear", "pay"), F.col("seq"))})
     segmented = (segmented.withColumn("segment", F.coalesce("segment", F.lit(OPEN_SEGMENT)))
                  .persist(StorageLevel.MEMORY_AND_DISK))
-    at_segment_end = fold_lines(segmented.where(kind.isin("add", "set", "del")),
+    line_events = segmented.where(kind.isin("add", "set", "del"))
+
+    # A payment is accepted when a catalog line exists at the end of its segment.
+    at_segment_end = fold_lines(line_events.where(F.col("in_catalog")),
                                 ["user_id", "segment", "book_id"])
     pays = terminators.where(kind == "pay").select("seq", "ts", "user_id")
     payable = at_segment_end.select("user_id", F.col("segment").alias("seq")).distinct()
@@ -164,12 +168,13 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
                .join(payments, ["user_id", "seq"])
                .select("seq", "ts", "user_id", "book_id", "quantity"))
 
-    # Final lines: fold what follows each user's last reset.
+    # Final lines: fold the events after each user's last reset (a clear or an accepted
+    # payment).  The fold re-partitions by line, so adaptive execution may split a hot
+    # user's partition of this join.
     resets = (terminators.where(kind == "clear").select("seq", "user_id")
               .unionByName(payments.select("seq", "user_id")))
     last_reset = resets.groupBy("user_id").agg(F.max("seq").alias("_reset"))
-    after_reset = (start.unionByName(changes)
-                   .join(last_reset, "user_id", "left")
+    after_reset = (line_events.join(last_reset, "user_id", "left")
                    .where(F.col("_reset").isNull() | (F.col("seq") > F.col("_reset"))))
     final_lines = fold_lines(after_reset, ["user_id", "book_id"])
 

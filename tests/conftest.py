@@ -10,7 +10,8 @@ from bindery.session import build_session, ensure_checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", "bindery-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", "bindery-tests", {"spark.sql.shuffle.partitions": "8",
+                                                          "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="bindery-tests-"))
     yield session
