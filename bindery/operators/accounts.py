@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import email_key, or_default, present
+from ..session import checkpoint_root
 from ..functions.time import MICROS_PER_HOUR, time_block
 from .commands import distinct_by_seq
 from .ordered import number_rows, scan_last
@@ -70,10 +71,13 @@ def register(users: DataFrame, events: DataFrame) -> Registration:
     taken = (users.where(F.col("email").isNotNull())
              .select(email_key(F.col("email")).alias("email_key")).distinct()
              .withColumn("_stored", F.lit(True)))
-    first = valid.groupBy("email_key").agg(F.min("seq").alias("first_seq"))
-    keyed = (valid.join(first, "email_key").join(taken, "email_key", "left")
-             .withColumn("_stored", F.coalesce("_stored", F.lit(False))))
-    winners = keyed.where(~F.col("_stored") & (F.col("seq") == F.col("first_seq")))
+    # The first valid registration of each key, straight from a map-side aggregation.
+    firsts = (valid.groupBy("email_key")
+              .agg(F.min_by(F.struct("seq", "ts", "session_id", "name", "credential"), "seq")
+                   .alias("_first"))
+              .join(taken, "email_key", "left"))
+    winners = (firsts.where(F.col("_stored").isNull())
+               .select("email_key", "_first.*"))
     top = users.select(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
     # Accepted registrations feed logins, sessions and the users table; keep them.
     accepted = (number_rows(winners, ["seq"], "_rank")
@@ -83,7 +87,10 @@ def register(users: DataFrame, events: DataFrame) -> Registration:
                         F.col("email_key").alias("email"), "credential",
                         F.lit(DEFAULT_ROLE).alias("role"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    duplicates = (keyed.where(F.col("_stored") | (F.col("seq") != F.col("first_seq")))
+    holders = firsts.select("email_key", F.col("_first.seq").alias("first_seq"),
+                            F.coalesce("_stored", F.lit(False)).alias("_stored"))
+    duplicates = (valid.join(holders, "email_key")
+                  .where(F.col("_stored") | (F.col("seq") != F.col("first_seq")))
                   .select("seq", "ts", "session_id", "email", "email_key",
                           F.lit(DUPLICATE_EMAIL).alias("reason"),
                           F.when(F.col("_stored"), F.lit("users")).otherwise(F.lit("log"))
@@ -130,18 +137,23 @@ def classify_logins(users: DataFrame, events: DataFrame, registration: Registrat
     """
     logins = (distinct_by_seq(events).where(F.col("action") == "login")
               .withColumn("email_key", email_key(F.col("email"))))
+    # One row per email key: the stored account, else the account registered in the
+    # log (registration never accepts a stored key).  One join, so adaptive execution
+    # may split an address that draws a large share of the attempts.
     stored = stored_accounts(users).select(
-        "email_key", F.col("user_id").alias("_s_user"), F.col("credential").alias("_s_cred"),
-        or_default(F.col("role"), DEFAULT_ROLE).alias("_s_role"))
+        "email_key", "user_id", "credential", or_default(F.col("role"), DEFAULT_ROLE).alias("role"),
+        F.lit(None).cast("bigint").alias("since"))
     created = registration.accepted.select(
-        "email_key", F.col("user_id").alias("_r_user"), F.col("credential").alias("_r_cred"),
-        F.col("seq").alias("_r_seq"))
-    joined = logins.join(stored, "email_key", "left").join(created, "email_key", "left")
-    from_log = F.col("_r_seq") < F.col("seq")
-    match = F.coalesce(F.col("_s_user"), F.when(from_log, F.col("_r_user")))
-    token = F.when(F.col("_s_user").isNotNull(), F.col("_s_cred")).otherwise(
-        F.when(from_log, F.col("_r_cred")))
-    role = F.when(F.col("_s_user").isNotNull(), F.col("_s_role")).otherwise(F.lit(DEFAULT_ROLE))
+        "email_key", "user_id", "credential", F.lit(DEFAULT_ROLE).alias("role"),
+        F.col("seq").alias("since"))
+    accounts = stored.unionByName(created).select(
+        "email_key", F.struct("user_id", "credential", "role", "since").alias("_acct"))
+    joined = logins.join(accounts, "email_key", "left")
+    usable = F.col("_acct").isNotNull() & (F.col("_acct.since").isNull()
+                                          | (F.col("_acct.since") < F.col("seq")))
+    match = F.when(usable, F.col("_acct.user_id"))
+    token = F.when(usable, F.col("_acct.credential"))
+    role = F.when(usable, F.col("_acct.role"))
     success = match.isNotNull() & F.col("credential").isNotNull() & (F.col("credential") == token)
     success = F.coalesce(success, F.lit(False))
     return joined.select(
@@ -216,19 +228,23 @@ def shared_sessions(attributed: DataFrame) -> DataFrame:
 
 
 def link_components(attributed: DataFrame, spark: SparkSession,
-                    max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+                    checkpoint_every: int = 4) -> DataFrame:
     """Users grouped into clusters linked through shared sessions, transitively.
 
     Label propagation: every user starts with its own id; each round, a session takes
     the smallest label of its users and every user the smallest label of its sessions.
-    It stops when no label changes.  Lineage is cut with a reliable checkpoint every
-    few rounds, so a lost executor never replays more than those rounds.
+    It stops when no label changes, which takes as many rounds as the longest chain
+    of links.  Lineage is cut with a reliable checkpoint every few rounds, so a lost
+    executor never replays more than those rounds.
     """
+    checkpoint_root(spark)
     edges = (attributed.where(F.col("user_id").isNotNull())
              .select("session_id", "user_id").distinct()
              .persist(StorageLevel.MEMORY_AND_DISK))
     labels = edges.select("user_id").distinct().withColumn("component", F.col("user_id"))
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         per_session = (edges.join(labels, "user_id")
                        .groupBy("session_id").agg(F.min("component").alias("_s")))
         proposed = (edges.join(per_session, "session_id")
