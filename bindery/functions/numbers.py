@@ -1,6 +1,6 @@
-"""Reading posted quantities the way the shop's browser-side script reads a number.
+"""Reading posted quantities the way the shop's server code reads a number.
 
-The shop passes a posted quantity through the script language's number conversion:
+The shop passes a posted quantity through its scripting language's number conversion:
 white space at both ends is ignored, an empty or blank text is 0, a plain decimal
 literal (with optional sign, fraction and exponent) or a signed ``Infinity`` gives its
 value, and anything else (hexadecimal, ``NaN``, thousands separators, full-width

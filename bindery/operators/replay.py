@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import line_value, price_or_zero
 from ..functions.time import MICROS_PER_HOUR, time_block
+from ..session import cut_lineage
 from ..schemas import MONEY
 from .commands import (BAD_QUANTITY, EMPTY_CART, UNAUTHENTICATED, UNKNOWN_BOOK,
                        catalog_ids, distinct_by_seq, with_catalog_flag,
@@ -152,8 +153,9 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
         .withColumn("_block", _block(block_micros)),
         ["user_id"], "seq", "_block",
         {"segment": F.when(kind.isin("clear", "pay"), F.col("seq"))})
-    segmented = (segmented.withColumn("segment", F.coalesce("segment", F.lit(OPEN_SEGMENT)))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+    # Checkpointed: the two folds below scan it again, and a scan reads its input twice.
+    segmented = cut_lineage(
+        segmented.withColumn("segment", F.coalesce("segment", F.lit(OPEN_SEGMENT))))
     line_events = segmented.where(kind.isin("add", "set", "del"))
 
     # A payment is accepted when a catalog line exists at the end of its segment.
@@ -198,7 +200,7 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
                      F.lit(EMPTY_CART).alias("reason")))
     return Replay(commands=cmds, lines=final_lines, heads=final_heads,
                   rejects=refused.unionByName(empty), payments=payments, baskets=baskets,
-                  cached=[cmds, start, segmented, payments])
+                  cached=[cmds, start, payments])
 
 
 def priced_baskets(baskets: DataFrame, books: DataFrame) -> DataFrame:

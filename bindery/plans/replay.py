@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +57,14 @@ def write_replayed_state(spark: SparkSession, base: str, store: VersionedStore |
     """
     store = store or cart_state_store(spark)
     version = _log_version(spark, base)
-
-    def build():
-        result = replay_log(spark, base)
-        result.commands.persist(StorageLevel.MEMORY_AND_DISK)
-        return {"carts": result.heads, "lines": result.lines, "rejects": result.rejects}
-
-    return store.commit_once(version, now_ordinal(), build)
+    done = store.find(version)
+    if done is not None:
+        return done
+    result = replay_log(spark, base)
+    folder = store.commit(version, now_ordinal(), {
+        "carts": result.heads, "lines": result.lines, "rejects": result.rejects})
+    result.release()
+    return folder
 
 
 def apply_cart_log(spark: SparkSession, base: str) -> DataFrame:

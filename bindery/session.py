@@ -67,3 +67,14 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     never write into the same place.
     """
     return os.path.join(checkpoint_root(spark), "bindery", job, run or uuid.uuid4().hex)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+
+    Used between long chains of transformations: the plan stays small (each block-split
+    scan uses its input twice, so chained scans would double the plan each time), and a
+    lost executor recomputes from the checkpoint rather than from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,7 @@ class VersionedStore:
         return folder
 
     def commit_once(self, version: str, ordinal: int,
-                    build: "callable[[], dict[str, DataFrame]]") -> str:
+                    build: Callable[[], dict[str, DataFrame]]) -> str:
         """The folder of ``version``, writing it with ``build()`` only if not yet marked."""
         done = self.find(version)
         if done is not None:

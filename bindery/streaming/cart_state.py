@@ -80,9 +80,9 @@ class CartStateStream:
         new_rejects = result.rejects.persist()
         ready_top = ready.agg(F.max("seq")).first()[0]
         new_top = max(top, new_heads.agg(F.max("cart_id")).first()[0] or top)
+        marks = [x for x in (applied, ready_top) if x is not None]
         meta = self.spark.createDataFrame(
-            [(newest, max(x for x in (applied, ready_top) if x is not None)
-              if (applied is not None or ready_top is not None) else None, new_top)], _META)
+            [(newest, max(marks) if marks else None, new_top)], _META)
         self.store.commit(version, batch_id, {
             "heads": new_heads, "lines": new_lines, "pending": held,
             "rejects": new_rejects, "meta": meta})
