@@ -49,7 +49,7 @@ def registration_rejects(spark: SparkSession, base: str) -> DataFrame:
     return acc.registration_rejects(_registration(spark, base))
 
 
-def register_accounts(spark: SparkSession, base: str) -> DataFrame:
+def register_accounts(spark: SparkSession, base: str, state_root: str | None = None) -> DataFrame:
     """Users created from the log's registrations.
 
     Writes the grown users table (stored users plus new ones, with their tokens) and
@@ -58,7 +58,7 @@ def register_accounts(spark: SparkSession, base: str) -> DataFrame:
     """
     users = read_table(spark, base, "users")
     registration = _registration(spark, base)
-    store = VersionedStore(spark, f"{checkpoint_root(spark)}/bindery/users")
+    store = VersionedStore(spark, state_root or f"{checkpoint_root(spark)}/bindery/users")
     created = registration.accepted.select("user_id", "username", "email", "credential", "role", "seq")
     grown = users.withColumn("seq", F.lit(None).cast("bigint")).unionByName(created)
     files = sorted(users.inputFiles() + read_table(spark, base, "account_events").inputFiles())

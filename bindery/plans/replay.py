@@ -67,9 +67,12 @@ def write_replayed_state(spark: SparkSession, base: str, store: VersionedStore |
     return folder
 
 
-def apply_cart_log(spark: SparkSession, base: str) -> DataFrame:
-    """Every cart line after the whole log is replayed, read from the stored version."""
-    store = cart_state_store(spark)
+def apply_cart_log(spark: SparkSession, base: str, state_root: str | None = None) -> DataFrame:
+    """Every cart line after the whole log is replayed, read from the stored version.
+
+    ``state_root`` overrides the state folder (by default below the checkpoint folder).
+    """
+    store = VersionedStore(spark, state_root) if state_root else cart_state_store(spark)
     folder = write_replayed_state(spark, base, store)
     return store.read(folder, "lines").select("user_id", "book_id", "quantity")
 
