@@ -77,4 +77,8 @@ def cut_lineage(df):
     lost executor recomputes from the checkpoint rather than from the start.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first: writing a reliable checkpoint otherwise computes the rows twice.
+    df = df.persist()
+    cut = df.checkpoint(eager=True)
+    df.unpersist()
+    return cut
