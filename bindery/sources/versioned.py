@@ -50,14 +50,30 @@ class VersionedStore:
                 .select("version", "path").limit(1).collect())
         return (rows[0]["version"], rows[0]["path"]) if rows else None
 
-    def read(self, folder: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{folder}/{table}")
-
-    def commit(self, version: str, ordinal: int, tables: dict[str, DataFrame]) -> str:
-        """Write ``tables`` as ``version`` and mark it complete; returns its folder."""
-        folder = f"{self.root}/versions/{version}/{uuid.uuid4().hex}"
+    def read(self, folder: str, table: str, schema=None) -> DataFrame:
+        """One table of a version; pass ``schema`` for tables that may have no rows."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(f"{folder}/{table}")
+
+    def new_folder(self, version: str) -> str:
+        """A fresh folder for one attempt at writing ``version``."""
+        return f"{self.root}/versions/{version}/{uuid.uuid4().hex}"
+
+    def commit(self, version: str, ordinal: int, tables: dict[str, DataFrame],
+               folder: str | None = None, partition_by: dict[str, str] | None = None) -> str:
+        """Write ``tables`` as ``version`` and mark it complete; returns its folder.
+
+        ``partition_by`` names, per table, a column to lay the table out by, so readers
+        of part of it read only those files.
+        """
+        folder = folder or self.new_folder(version)
         for name, frame in tables.items():
-            frame.write.parquet(f"{folder}/{name}")
+            writer = frame.write
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(partition_by[name])
+            writer.parquet(f"{folder}/{name}")
         marker = self.spark.createDataFrame(
             [(version, ordinal, folder)], "version string, ordinal bigint, path string"
         ).withColumn("committed_at", F.current_timestamp())

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -15,7 +16,16 @@ from .common import all_versions, batch_version, hold_back, log_stream, run_stre
 
 # Cart commands arrive at most this much (in ts) after the newest command seen.
 CART_LATENESS = dt.timedelta(hours=7)
+# Users are spread over this many state buckets; a batch rewrites only its users' buckets.
+STATE_BUCKETS = 64
 _META = "newest_ts timestamp, applied_seq bigint, top_cart_id bigint"
+_BUCKET_MAP = "bucket int, folder string"
+_HEADS = "user_id bigint, cart_id bigint, total_amount decimal(12,2), bucket int"
+_LINES = "user_id bigint, book_id bigint, quantity bigint, bucket int"
+
+
+def user_bucket(user: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
 
 class CartStateStream:
@@ -24,12 +34,19 @@ class CartStateStream:
     ``state_root`` holds the versioned state, ``checkpoint`` the stream's progress.
     The start state is the snapshot of ``carts`` and ``cart_items``; ``books`` is held
     fixed.
+
+    The carts and lines are kept in ``buckets`` buckets of users.  A batch reads,
+    replays and writes only the buckets of the users it has commands for, and its
+    version records a small map from every bucket to the version folder holding that
+    bucket's current carts and lines.  The cost of a batch follows the users it touches,
+    not the size of the whole state.
     """
 
     def __init__(self, spark: SparkSession, books: DataFrame, carts: DataFrame,
                  cart_items: DataFrame, state_root: str,
                  lateness: dt.timedelta = CART_LATENESS,
-                 block_micros: int = rp.DEFAULT_BLOCK_MICROS):
+                 block_micros: int = rp.DEFAULT_BLOCK_MICROS,
+                 buckets: int = STATE_BUCKETS):
         self.spark = spark
         self.books = books
         self.carts = carts
@@ -37,32 +54,52 @@ class CartStateStream:
         self.store = VersionedStore(spark, state_root)
         self.lateness = lateness
         self.block_micros = block_micros
+        self.buckets = buckets
 
     # -- state -------------------------------------------------------------------
-    def _start(self):
+    def _snapshot(self):
         heads = ops.cart_heads(self.carts)
         lines = ops.start_lines(heads, self.cart_items).drop("cart_id")
-        top = self.carts.agg(F.max("cart_id")).first()[0] or 0
-        pending = self.spark.createDataFrame([], schemas.CART_COMMANDS)
-        return heads, lines, pending, (None, None, top)
+        bucket = user_bucket(F.col("user_id"), self.buckets)
+        return heads.withColumn("bucket", bucket), lines.withColumn("bucket", bucket)
 
     def _load(self):
+        """(bucket map, pending commands, (newest ts, applied seq, top cart id))."""
         latest = self.store.latest()
         if latest is None:
-            return self._start()
+            top = self.carts.agg(F.max("cart_id")).first()[0] or 0
+            return {}, self.spark.createDataFrame([], schemas.CART_COMMANDS), (None, None, top)
         _, folder = latest
         meta = self.store.read(folder, "meta").first()
-        return (self.store.read(folder, "heads"), self.store.read(folder, "lines"),
-                self.store.read(folder, "pending"),
+        mapping = {r["bucket"]: r["folder"] for r in self.store.read(folder, "buckets").collect()}
+        return (mapping, self.store.read(folder, "pending", schemas.CART_COMMANDS),
                 (meta["newest_ts"], meta["applied_seq"], meta["top_cart_id"]))
 
+    def _state(self, mapping: dict[int, str], wanted: list[int] | None):
+        """Carts and lines of the ``wanted`` buckets (all when None), with ``bucket``."""
+        wanted_set = set(range(self.buckets)) if wanted is None else set(wanted)
+        by_folder: dict[str, list[int]] = {}
+        for b in wanted_set:
+            if b in mapping:
+                by_folder.setdefault(mapping[b], []).append(b)
+        snap_heads, snap_lines = self._snapshot()
+        fresh = sorted(wanted_set - set(mapping))
+        heads = [snap_heads.where(F.col("bucket").isin(fresh))]
+        lines = [snap_lines.where(F.col("bucket").isin(fresh))]
+        for folder, bs in by_folder.items():
+            heads.append(self.store.read(folder, "heads", _HEADS).where(F.col("bucket").isin(bs))
+                         .select(*snap_heads.columns))
+            lines.append(self.store.read(folder, "lines", _LINES).where(F.col("bucket").isin(bs))
+                         .select(*snap_lines.columns))
+        return reduce(DataFrame.unionByName, heads), reduce(DataFrame.unionByName, lines)
+
     # -- one micro-batch -----------------------------------------------------------
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; a batch whose version is already marked is skipped."""
         version = batch_version(batch_id)
         if self.store.find(version) is not None:
             return
-        heads, lines, pending, (newest, applied, top) = self._load()
+        mapping, pending, (newest, applied, top) = self._load()
         incoming = batch.select(*schemas.CART_COMMANDS.fieldNames())
         batch_newest = incoming.agg(F.max("ts")).first()[0]
         if batch_newest is not None and (newest is None or batch_newest > newest):
@@ -74,22 +111,30 @@ class CartStateStream:
             waiting = waiting.where(F.col("seq") > F.lit(applied))
         ready, held = hold_back(waiting, newest, self.lateness)
         ready = ready.persist()
-        result = rp.replay(heads, lines, ready, self.books, F.lit(top), self.block_micros)
-        new_heads = result.heads.persist()
-        new_lines = result.lines.persist()
+        stats = ready.agg(F.max("seq").alias("top_seq"),
+                          F.collect_set(user_bucket(F.col("user_id"), self.buckets))
+                          .alias("touched")).first()
+        touched = sorted(stats["touched"] or [])
+        heads, lines = self._state(mapping, touched)
+        result = rp.replay(heads.drop("bucket"), lines.drop("bucket"), ready, self.books,
+                           F.lit(top), self.block_micros)
+        bucket = user_bucket(F.col("user_id"), self.buckets)
+        new_heads = result.heads.withColumn("bucket", bucket).persist()
+        new_lines = result.lines.withColumn("bucket", bucket).persist()
         new_rejects = result.rejects.persist()
-        ready_top = ready.agg(F.max("seq")).first()[0]
         new_top = max(top, new_heads.agg(F.max("cart_id")).first()[0] or top)
-        marks = [x for x in (applied, ready_top) if x is not None]
-        meta = self.spark.createDataFrame(
-            [(newest, max(marks) if marks else None, new_top)], _META)
+        marks = [x for x in (applied, stats["top_seq"]) if x is not None]
+        meta = self.spark.createDataFrame([(newest, max(marks) if marks else None, new_top)], _META)
+        folder = self.store.new_folder(version)
+        new_map = {**mapping, **{b: folder for b in touched}}
         self.store.commit(version, batch_id, {
-            "heads": new_heads, "lines": new_lines, "pending": held,
-            "rejects": new_rejects, "meta": meta})
+            "heads": new_heads, "lines": new_lines, "pending": held, "rejects": new_rejects,
+            "meta": meta,
+            "buckets": self.spark.createDataFrame(sorted(new_map.items()), _BUCKET_MAP)},
+            folder=folder, partition_by={"heads": "bucket", "lines": "bucket"})
         result.release()
-        for frame in (new_heads, new_lines, new_rejects):
+        for frame in (new_heads, new_lines, new_rejects, ready):
             frame.unpersist()
-        ready.unpersist()
 
     def run(self, folder: str, checkpoint: str, files_per_batch: int | None = None,
             once: bool = True):
@@ -99,8 +144,10 @@ class CartStateStream:
     # -- reading the current state -----------------------------------------------------
     def current(self) -> rp.Replay:
         """The state as of everything read so far, held-back commands included."""
-        heads, lines, pending, (_, _, top) = self._load()
-        return rp.replay(heads, lines, pending, self.books, F.lit(top), self.block_micros)
+        mapping, pending, (_, _, top) = self._load()
+        heads, lines = self._state(mapping, None)
+        return rp.replay(heads.drop("bucket"), lines.drop("bucket"), pending, self.books,
+                         F.lit(top), self.block_micros)
 
     def rejects(self) -> DataFrame:
         """Every refusal so far, held-back commands included."""
