@@ -132,9 +132,9 @@ def cart_value_quantiles(ready: DataFrame,
     summary = ready.agg(
         F.percentile_approx("computed_total", probabilities, accuracy).alias("values"),
         F.count(F.lit(1)).alias("n"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("p"),
-                         F.col("values").alias("value"))
-    return (summary.where(F.col("n") > 0)
-            .select(F.explode(pairs).alias("q"), "n")
-            .select(F.col("q.p").cast("double").alias("p"),
-                    F.col("q.value").cast(MONEY_SUM).alias("value"), "n"))
+    # One row per probability even with no carts (value NULL, n 0).
+    asked = F.array(*[F.lit(float(p)) for p in probabilities])
+    return (summary.select(F.posexplode(asked).alias("i", "p"), "values", "n")
+            .select(F.col("p").cast("double").alias("p"),
+                    F.element_at("values", (F.col("i") + 1).cast("int")).cast(MONEY_SUM).alias("value"),
+                    "n"))

@@ -54,3 +54,10 @@ def test_quantiles_rank_within_one_percent(spark, data_dir):
         assert row.n == n
         ranks = [i for i, v in enumerate(values, start=1) if v == row.value]
         assert ranks and min(abs(r - row.p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_quantiles_of_no_carts(spark):
+    empty = spark.createDataFrame([], "cart_id long, user_id long, stored_total decimal(12,2), "
+                                      "computed_total decimal(38,2)")
+    rows = carts.cart_value_quantiles(empty).collect()
+    assert [(r.p, r.value, r.n) for r in rows] == [(0.5, None, 0), (0.9, None, 0), (0.99, None, 0)]
