@@ -20,7 +20,8 @@ HEAVY_TRACKED = 100_000
 def approx_book_reach(commands: DataFrame, books: DataFrame) -> DataFrame:
     """Per book: an estimate of the distinct users who added it, and the exact adds."""
     adds = with_catalog_flag(
-        distinct_by_seq(commands).where((F.col("action") == "add") & F.col("user_id").isNotNull()),
+        distinct_by_seq(commands.select("seq", "action", "user_id", "book_id"))
+        .where((F.col("action") == "add") & F.col("user_id").isNotNull()),
         books).where(F.col("in_catalog"))
     return adds.groupBy("book_id").agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users"),
@@ -37,7 +38,8 @@ def heavy_hitter_books(commands: DataFrame, share: float = HEAVY_SHARE,
     the sketch's error cannot drop a true heavy hitter, and well above 0.9 of it so no
     light book gets in.
     """
-    adds = distinct_by_seq(commands).where((F.col("action") == "add") & F.col("book_id").isNotNull())
+    adds = (distinct_by_seq(commands.select("seq", "action", "book_id"))
+            .where((F.col("action") == "add") & F.col("book_id").isNotNull()))
     k = int(1 / (share * 0.9)) + 1
     summary = adds.agg(F.expr(f"approx_top_k(book_id, {k}, {tracked})").alias("top"),
                        F.count(F.lit(1)).alias("n"))
@@ -50,7 +52,8 @@ def heavy_hitter_books(commands: DataFrame, share: float = HEAVY_SHARE,
 
 def approx_distinct_sessions_daily(events: DataFrame) -> DataFrame:
     """Per UTC day: an estimate of the distinct sessions seen, and the exact events."""
-    return (distinct_by_seq(events).groupBy(utc_day(F.col("ts")).alias("day"))
+    return (distinct_by_seq(events.select("seq", "ts", "session_id"))
+            .groupBy(utc_day(F.col("ts")).alias("day"))
             .agg(F.approx_count_distinct("session_id", DISTINCT_RSD).alias("sessions"),
                  F.count(F.lit(1)).alias("events")))
 

@@ -42,13 +42,15 @@ def with_quantity_change(commands: DataFrame) -> DataFrame:
 
 def normalize_commands(commands: DataFrame) -> DataFrame:
     """The change each add and update makes: add n, set n, delete, or bad_quantity."""
-    adds_updates = distinct_by_seq(commands).where(F.col("action").isin("add", "update"))
+    adds_updates = (distinct_by_seq(commands.select("seq", "action", "qty_raw"))
+                    .where(F.col("action").isin("add", "update")))
     return with_quantity_change(adds_updates).select("seq", "action", "qty_raw", "op", "amount")
 
 
 def require_login(commands: DataFrame) -> DataFrame:
     """Commands sent while nobody was logged in, refused whatever their action."""
-    return (distinct_by_seq(commands).where(F.col("user_id").isNull())
+    return (distinct_by_seq(commands.select("seq", "action", "user_id"))
+            .where(F.col("user_id").isNull())
             .select("seq", "action", F.lit(UNAUTHENTICATED).alias("reason")))
 
 
@@ -67,7 +69,7 @@ def with_catalog_flag(commands: DataFrame, books: DataFrame) -> DataFrame:
 
 def validate_adds(commands: DataFrame, books: DataFrame) -> DataFrame:
     """Logged-in adds checked against the catalog; unknown books are refused."""
-    adds = (distinct_by_seq(commands)
+    adds = (distinct_by_seq(commands.select("seq", "action", "user_id", "book_id"))
             .where((F.col("action") == "add") & F.col("user_id").isNotNull()))
     checked = with_catalog_flag(adds, books)
     return checked.select(

@@ -45,6 +45,8 @@ def build_home_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def lookup_books(spark: SparkSession, base: str) -> DataFrame:
     """The catalog book named by every add, update and remove command."""
-    commands = distinct_by_seq(read_table(spark, base, "cart_commands"))
+    # Copies are identical rows, so projecting before dropping them is exact.
+    commands = distinct_by_seq(read_table(spark, base, "cart_commands")
+                               .select("seq", "action", "book_id"))
     requests = commands.where(F.col("action").isin("add", "update", "remove"))
     return catalog.lookup_books(requests.select("seq", "book_id"), read_table(spark, base, "books"))
