@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import job_folder
+
 #: Rows of text that a Python task holds as split words at one time.
 ROWS_AT_ONCE = 500
 
@@ -18,6 +20,16 @@ def read_parquet(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet")
 
 
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the cluster's shared storage and read it back.
+
+    Later steps then neither compute it again nor depend on the executors that made it.
+    """
+    folder = job_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def content_key(text: str = "text") -> Column:
     """A 32-byte digest of a text; NULL counts as the empty text."""
     return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_folder
-from .common import read_parquet
+from .common import read_parquet, store
 
 #: An archive file is closed once it holds this many bytes.
 ARCHIVE_BYTES = 1 << 30
@@ -156,9 +156,9 @@ def read_records(index: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write every page to archives, read them back, and report what each record holds."""
     index = write_archives(read_parquet(spark, base, "pages"), job_folder(spark, "web_archive"))
-    records = read_records(index).select(
+    records = store(read_records(index).select(
         "page_id", "record_type", "refers_to", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest")).checkpoint()
+        F.sha2("payload", 256).alias("payload_digest")), "web_archive")
     held = (records.where("record_type = 'response'").dropDuplicates(["page_id"])
             .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("held_bytes"),
                     F.col("payload_digest").alias("held_digest")))
