@@ -69,6 +69,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pack(numbers: np.ndarray, rising: bool = True) -> bytes:
+    """Integers as planes of bytes, whose upper planes compress away; steps if they rise."""
+    if rising:
+        numbers = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type, rising: bool = True) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    numbers = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(numbers, dtype=kind) if rising else numbers
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """The hash of every run of ``length`` consecutive word hashes."""
     n = len(words) - length + 1

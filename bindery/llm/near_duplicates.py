@@ -183,14 +183,8 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Return ``id, class_id`` for every row of ``docs``.
-
-    Texts belong to one class if a chain of texts with similarity 0.8 or more connects them;
-    ``class_id`` is the smallest id of the class.  Equal texts always share a class.  A text
-    without words (NULL, empty or blank) is a class of its own.  Repeated rows and ids each
-    get their own result row.
-    """
+def _classed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id, node, root`` for every row: its id, its text's digest and the name of its class."""
     key = F.substring(content_key(text_column), 1, 16)
     rows = store(docs.select(F.col(id_column).alias("id"), key.alias("node"),
                              F.arrow_udf(_bands, "array<bigint>")(text_column).alias("buckets")), "near_duplicates")
@@ -201,15 +195,36 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = store(docs.select(key.alias("node"), F.col(text_column).alias("text"))
                   .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]),
                   "near_duplicates")
-    roots = connected(similar_links(texts, members))
+    roots = connected(similar_links(texts, members)).withColumnRenamed("node", "name")
     # A wordless text must not meet its equals, so it takes its id for a name.
-    named = rows.select("id", F.when(F.col("buckets").isNotNull(), F.col("node")).otherwise(
-        F.coalesce(F.unhex(F.md5(F.col("id").cast("string"))), F.col("node"))).alias("node"))
-    classed = named.join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
+    name = F.when(F.col("buckets").isNotNull(), F.col("node")).otherwise(
+        F.coalesce(F.unhex(F.md5(F.col("id").cast("string"))), F.col("node")))
+    return (rows.select("id", "node", name.alias("name")).join(roots, "name", "left")
+            .select("id", "node", F.coalesce("root", "name").alias("root")))
+
+
+def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Return ``id, class_id`` for every row of ``docs``.
+
+    Texts belong to one class if a chain of texts with similarity 0.8 or more connects them;
+    ``class_id`` is the smallest id of the class.  Equal texts always share a class.  A text
+    without words (NULL, empty or blank) is a class of its own.  Repeated rows and ids each
+    get their own result row.
+    """
+    classed = _classed(docs, id_column, text_column)
     first = classed.groupBy("root").agg(F.min("id").alias("class_id"))
     return classed.join(first, "root").select(F.col("id").alias(id_column), "class_id")
 
 
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each class the smallest id stays."""
+    first = (_classed(docs, id_column, text_column).groupBy("root")
+             .agg(F.min(F.struct("id", "node")).alias("first")).select("first.*"))
+    keyed = docs.withColumn("_node", F.substring(content_key(text_column), 1, 16))
+    same = (keyed["_node"] == first["node"]) & keyed[id_column].eqNullSafe(first["id"])
+    return keyed.join(first, same, "left_semi").dropDuplicates([id_column, "_node"]).drop("_node")
+
+
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of every document, and whether the document stands for it."""
     return near_duplicate_classes(read_parquet(spark, base, "documents")).withColumn(

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WordHashes, content_key, read_parquet, run_hashes, slices
+from .common import WordHashes, content_key, pack, read_parquet, run_hashes, slices, unpack
 
 #: Bytes of text in one block of documents, and for each group of suffixes.
 BLOCK_BYTES = 16 << 20
@@ -35,17 +35,6 @@ _PARTS_ARROW = pa.schema([("group_id", pa.int32()), ("block", pa.int64()), ("key
 _SPANS_ARROW = pa.schema([("content_key", pa.binary()), ("spans", pa.list_(pa.int32()))])
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Ascending or small integers as planes of bytes, whose upper planes compress away."""
-    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
-    return steps.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-
-
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
     """Keys and texts of consecutive documents, about ``BLOCK_BYTES`` at a time."""
     keys, texts, held = [], [], 0
@@ -81,13 +70,13 @@ def _suffixes(window: int, groups: int):
             shared = ~first
             shared[:-1] |= shared[1:]  # all copies within the block, the first one too
             block = xxhash.xxh3_64_intdigest(keys, seed=(task << 20) + number) >> 1
-            parts = [(block % groups, block, keys, _pack(ends), None, _pack(np.sort(places[shared])))]
+            parts = [(block % groups, block, keys, pack(ends), None, pack(np.sort(places[shared])))]
             prints, places = prints[first], places[first]
             cuts = [0, *np.searchsorted(prints, bounds).tolist(), len(prints)]
             for group, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
-                    parts.append((group, block, None, None, _pack(prints[a:b]),
-                                  places[a:b].view(np.uint8).reshape(-1, 4).T.tobytes()))
+                    parts.append((group, block, None, None, pack(prints[a:b]),
+                                  pack(places[a:b], rising=False)))
             for i in range(0, len(parts), 64):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*parts[i:i + 64]), _PARTS_ARROW.types)],
@@ -101,7 +90,7 @@ def _shared_nodes(group: pa.Table) -> pa.Table:
     out = [r for r in rows if r["keys"] is not None]
     rows = [r for r in rows if r["keys"] is None]
     if rows:
-        prints = [_unpack(r["prints"], np.uint64) for r in rows]
+        prints = [unpack(r["prints"], np.uint64) for r in rows]
         cuts = np.cumsum([len(p) for p in prints])[:-1]
         every = np.concatenate(prints)
         order = np.argsort(every, kind="stable")
@@ -112,9 +101,8 @@ def _shared_nodes(group: pa.Table) -> pa.Table:
         shared[order] = same[1:] | same[:-1]
         for row, mine in zip(rows, np.split(shared, cuts)):
             if mine.any():
-                places = np.frombuffer(row["places"], np.uint8).reshape(4, -1).T
-                places = np.ascontiguousarray(places).view(np.uint32).ravel()[mine]
-                out.append(row | {"prints": None, "places": _pack(np.sort(places))})
+                places = unpack(row["places"], np.uint32, rising=False)[mine]
+                out.append(row | {"prints": None, "places": pack(np.sort(places))})
     return pa.Table.from_pylist(out, schema=_PARTS_ARROW)
 
 
@@ -123,9 +111,9 @@ def _document_spans(window: int):
         """Turn the shared places of one block into spans of words of its documents."""
         rows = block.to_pylist()
         head = next(r for r in rows if r["keys"] is not None)
-        ends = _unpack(head["ends"], np.uint32).astype(np.int64)
+        ends = unpack(head["ends"], np.uint32).astype(np.int64)
         change = np.zeros(int(ends[-1]) + window + 1, np.int32)
-        starts = np.unique(np.concatenate([_unpack(r["places"], np.uint32) for r in rows]))
+        starts = np.unique(np.concatenate([unpack(r["places"], np.uint32) for r in rows]))
         change[starts] += 1
         change[starts + np.uint32(window)] -= 1
         covered = np.cumsum(change[:int(ends[-1])]) > 0

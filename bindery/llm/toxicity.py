@@ -41,7 +41,7 @@ def features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 class FtrlProximal:
     """Online logistic regression with per-coordinate rates and L1 sparsity."""
 
-    def __init__(self, rate: float = 0.3, l1: float = 2.0, l2: float = 1.0):
+    def __init__(self, rate: float = 4.0, l1: float = 5.0, l2: float = 0.01):
         self.rate, self.l1, self.l2 = rate, l1, l2
         self.z, self.n = np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
         self.bias = 0.0
@@ -80,7 +80,7 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
-                   passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
+                   passes: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Learn from up to ``rows`` labelled texts; returns places and weights of the model.
 
     ``labels`` has ``doc_id, toxic``; rows with a NULL in either are ignored.  The sample is
