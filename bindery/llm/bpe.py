@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .common import read_parquet, slices
 
 #: Distinct words whose ids a Python worker remembers.
-WORDS_KEPT = 1 << 20
+WORDS_KEPT = 1 << 19
 # The characters that Unicode calls white space; str.split() also cuts at \x1c-\x1f.
 _BLANK = "\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f"[^{_BLANK}]+")

@@ -44,7 +44,7 @@ def slices(column: pa.Array, size: int = ROWS_AT_ONCE):
 class WordHashes(dict):
     """64-bit hashes of words (as bytes), remembered up to a bounded number of words."""
 
-    def __init__(self, limit: int = 1 << 20):
+    def __init__(self, limit: int = 1 << 18):
         super().__init__()
         self.limit = limit
 
@@ -60,6 +60,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: Python workers outlive a task, so all operators share one memory of words.
+word_hashes = WordHashes()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the splitmix64 finaliser)."""
     x = x ^ (x >> np.uint64(30))

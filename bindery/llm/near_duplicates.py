@@ -21,22 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WordHashes, content_key, mix, read_parquet, run_hashes, slices, store
+from .common import content_key, mix, read_parquet, run_hashes, slices, store, word_hashes
 
 SHINGLE = 5
 SIMILAR = 0.8
 #: 24 bands of 5 components find a pair with similarity 0.8 with probability 0.9999.
 BANDS, ROWS = 24, 5
 
-_hashes = WordHashes()
-
 
 def shingles(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a text's distinct shingles, and how often each occurs.
 
     Words are compared with A to Z in lower case; fewer than five form one shingle.
     """
-    words = _hashes.of((text or b"").lower().split())
+    words = word_hashes.of((text or b"").lower().split())
     return np.unique(run_hashes(words, min(SHINGLE, max(1, len(words)))), return_counts=True)
 
 

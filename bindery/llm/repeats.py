@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WordHashes, content_key, pack, read_parquet, run_hashes, slices, unpack
+from .common import content_key, pack, read_parquet, run_hashes, slices, unpack, word_hashes
 
 #: Bytes of text in one block of documents, and for each group of suffixes.
 BLOCK_BYTES = 16 << 20
@@ -52,10 +52,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[byt
 
 def _suffixes(window: int, groups: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, task = WordHashes(), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         bounds = np.array([(i << 64) // groups for i in range(1, groups)], np.uint64)
         for number, (keys, texts) in enumerate(_blocks(batches)):
-            words = [hashes.of(t.split()) for t in texts]
+            words = [word_hashes.of(t.split()) for t in texts]
             ends = np.cumsum([len(w) for w in words], dtype=np.uint32)
             prints = run_hashes(np.concatenate(words), window)
             whole = np.ones(len(prints), bool)  # runs that stay inside one document

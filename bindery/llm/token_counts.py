@@ -24,7 +24,7 @@ from .common import content_key, read_parquet, slices
 
 _CACHE = "content_digest binary, n_tokens bigint"
 #: Distinct pieces of text whose token counts a Python worker remembers.
-PIECES_KEPT = 1 << 20
+PIECES_KEPT = 1 << 19
 # A piece is a run of non-blanks with the one blank before it.  Where blanks stand alone,
 # a byte-level tokenizer always starts a token at that blank, so counts of pieces add up.
 _PIECE = re.compile(r"\s?\S+|\s")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WordHashes, mix, read_parquet, slices
+from .common import mix, read_parquet, slices, word_hashes
 
 #: Labelled texts that the model learns from, at most.
 TRAINING_ROWS = 20_000
@@ -22,12 +22,11 @@ BITS = 24
 
 # Letters and digits stay (A to Z in lower case), other ASCII characters become blanks.
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-_hashes = WordHashes()
 
 
 def features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of some texts and the text that each belongs to, with repeats."""
-    words = [_hashes.of((t or b"").translate(_LETTERS).split()) for t in texts]
+    words = [word_hashes.of((t or b"").translate(_LETTERS).split()) for t in texts]
     every = np.concatenate([*words, np.empty(0, np.uint64)])
     owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
     found, owners = [mix(every)], [owner]
@@ -103,15 +102,16 @@ def toxicity_score(model: tuple[np.ndarray, np.ndarray], text: str = "text") ->
     places, weights = model
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        dense = np.zeros(1 << BITS, np.float32)
-        dense[places[1:]] = weights[1:]
+        weighted = np.zeros(1 << BITS, bool)
+        weighted[places[1:]] = True
         for column in columns:
             scores = [np.empty(0)]
             for part in slices(column):
                 at, owner = features(part.cast(pa.binary()).to_pylist())
-                used = np.flatnonzero(dense[at])
+                used = np.flatnonzero(weighted[at])
                 pairs = np.unique(owner[used] << BITS | at[used])  # a feature counts once in a text
-                total = np.bincount(pairs >> BITS, dense[pairs & (1 << BITS) - 1], len(part))
+                found = np.searchsorted(places, pairs & (1 << BITS) - 1)
+                total = np.bincount(pairs >> BITS, weights[found] if len(found) else None, len(part))
                 scores.append(1 / (1 + np.exp(-np.clip(total + weights[:1].sum(), -30, 30))))
             yield pa.array(np.concatenate(scores), pa.float64())
     score.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
