@@ -57,7 +57,7 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * RO
         owner = np.repeat(todo, [len(bags[i][0]) for i in todo])
         low, width = 0, 1
         while (here := np.flatnonzero(counts > low)).size:  # the block of copies low .. low + width - 1
-            seed, doc = mix(ids[here] + np.uint64(low)), owner[here]
+            seed, doc = mix(ids[here] ^ mix(np.array([low + 1], np.uint64))), owner[here]
             inside, time, step = counts[here] - np.uint64(low), np.zeros(len(here)), 0
             while len(doc):
                 step += 1
