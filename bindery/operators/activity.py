@@ -24,7 +24,7 @@ def approx_book_reach(commands: DataFrame, books: DataFrame) -> DataFrame:
         .where((F.col("action") == "add") & F.col("user_id").isNotNull()),
         books).where(F.col("in_catalog"))
     return adds.groupBy("book_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).alias("users"),
         F.count(F.lit(1)).alias("adds"))
 
 

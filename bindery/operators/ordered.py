@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], out: str) -> DataFrame:
     """Add ``out`` = 1, 2, 3, ... following ``order`` over the whole frame.
@@ -28,7 +30,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], out: str) -> DataF
     rows in the ranges before it.  The shift table holds one row per range, so it is
     broadcast.  Rows that tie on ``order`` are numbered in an arbitrary order.
     """
-    ranged = df.orderBy(*order).withColumn("_range", F.spark_partition_id())
+    # Stored first: counted and numbered rows must agree on their range, and Spark may merge
+    # or cut partitions differently each time it computes them.
+    ranged = cut_lineage(df.orderBy(*order).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))

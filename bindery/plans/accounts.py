@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc
 from ..session import checkpoint_root
-from ..sources.tables import read_table
+from ..sources.tables import content_version, read_table
 from ..sources.versioned import VersionedStore, now_ordinal
 
 
@@ -61,8 +60,7 @@ def register_accounts(spark: SparkSession, base: str, state_root: str | None = N
     store = VersionedStore(spark, state_root or f"{checkpoint_root(spark)}/bindery/users")
     created = registration.accepted.select("user_id", "username", "email", "credential", "role", "seq")
     grown = users.withColumn("seq", F.lit(None).cast("bigint")).unionByName(created)
-    files = sorted(users.inputFiles() + read_table(spark, base, "account_events").inputFiles())
-    version = "log-" + hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    version = content_version([users, read_table(spark, base, "account_events")])
     folder = store.commit_once(version, now_ordinal(), lambda: {
         "users": grown, "rejects": registration.refused})
     return (store.read(folder, "users").where(F.col("seq").isNotNull())

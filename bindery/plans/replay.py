@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ..operators import commands as ops
 from ..operators import replay as rp
 from ..schemas import MONEY, MONEY_SUM
 from ..session import checkpoint_root
-from ..sources.tables import read_table
+from ..sources.tables import content_version, read_table
 from ..sources.versioned import VersionedStore, now_ordinal
 
 # The moment ``carts_as_of`` rebuilds the carts at.
@@ -38,10 +37,8 @@ def replay_log(spark: SparkSession, base: str, before: dt.datetime | None = None
 
 
 def _log_version(spark: SparkSession, base: str) -> str:
-    files = []
-    for name in ("books", "carts", "cart_items", "cart_commands"):
-        files.extend(sorted(read_table(spark, base, name).inputFiles()))
-    return "log-" + hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    return content_version([read_table(spark, base, name)
+                            for name in ("books", "carts", "cart_items", "cart_commands")])
 
 
 def cart_state_store(spark: SparkSession) -> VersionedStore:
@@ -52,7 +49,7 @@ def cart_state_store(spark: SparkSession) -> VersionedStore:
 def write_replayed_state(spark: SparkSession, base: str, store: VersionedStore | None = None) -> str:
     """Replay the log once and store carts, lines and rejects as one marked version.
 
-    The version is named after the input files, so running the job again on the same
+    The version is named after the state of the input files, so running the job again on the same
     snapshot and log reuses the marked version instead of applying the log twice.
     """
     store = store or cart_state_store(spark)

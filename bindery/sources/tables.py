@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 
@@ -34,3 +36,14 @@ class ShopTables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def content_version(tables: list[DataFrame]) -> str:
+    """A name for the files behind some tables that changes when any of them is replaced.
+
+    It rests on each file's path, length and modification time; contents are not read.
+    """
+    files = sorted({file for table in tables for file in table.inputFiles()})
+    rows = (tables[0].sparkSession.read.format("binaryFile").load(files)
+            .select("path", "length", F.unix_micros("modificationTime")).collect()) if files else []
+    return "log-" + hashlib.sha1("\n".join(sorted(map(str, map(tuple, rows)))).encode()).hexdigest()[:16]
