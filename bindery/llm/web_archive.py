@@ -162,6 +162,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     held = (records.where("record_type = 'response'").dropDuplicates(["page_id"])
             .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("held_bytes"),
                     F.col("payload_digest").alias("held_digest")))
-    return records.join(held, "refers_to", "left").select(
-        "page_id", F.coalesce("held_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("held_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    # Only revisits look for a holder; the other rows have no key to join on.
+    revisits = (records.where("refers_to is not null").drop("payload_bytes", "payload_digest")
+                .join(held, "refers_to")
+                .withColumnsRenamed({"held_bytes": "payload_bytes", "held_digest": "payload_digest"}))
+    return records.where("refers_to is null").select(columns).unionByName(revisits.select(columns))
