@@ -18,6 +18,8 @@ from ..sources.versioned import VersionedStore, now_ordinal
 
 # The moment ``carts_as_of`` rebuilds the carts at.
 AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+# The moment from which carts are judged abandoned.
+FOLLOW_UP_AT = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def replay_log(spark: SparkSession, base: str, before: dt.datetime | None = None,
@@ -96,6 +98,32 @@ def carts_as_of(spark: SparkSession, base: str, moment: dt.datetime = AS_OF) ->
     return replay_log(spark, base, before=moment).lines.select("user_id", "book_id", "quantity")
 
 
+def cart_abandonment(spark: SparkSession, base: str, moment: dt.datetime = FOLLOW_UP_AT,
+                     idle: dt.timedelta = dt.timedelta(days=14)) -> DataFrame:
+    """Carts with visible lines at ``moment`` whose owners sent no command for ``idle``.
+
+    Any command counts as activity, refused ones and views too.  The list is written as a
+    table below the checkpoint folder, and the written table is returned.
+    """
+    result = replay_log(spark, base, before=moment)
+    held = (result.lines.join(read_table(spark, base, "books").select("book_id", "price"), "book_id")
+            .groupBy("user_id").agg(
+                F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+                F.sum(line_value(F.col("price"), F.col("quantity"))).cast(MONEY_SUM).alias("value")))
+    last = (read_table(spark, base, "cart_commands").where(F.col("ts") < F.lit(moment))
+            .groupBy("user_id").agg(F.max("ts").alias("last_ts")))
+    users = read_table(spark, base, "users").select("user_id", "email")
+    abandoned = (held.join(result.heads.select("user_id", "cart_id"), "user_id")
+                 .join(last, "user_id", "left")
+                 .where(F.col("last_ts").isNull() | (F.col("last_ts") < F.lit(moment - idle)))
+                 .join(users, "user_id", "left")
+                 .select("user_id", "cart_id", "email", "last_ts", "lines", "units", "value"))
+    folder = f"{checkpoint_root(spark)}/bindery/cart_abandonment/{now_ordinal()}"
+    abandoned.write.parquet(folder)
+    result.release()
+    return spark.read.schema(abandoned.schema).parquet(folder)
+
+
 def replayed_cart_summary(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
     """Every user's cart page after the replay.
 
