@@ -28,7 +28,7 @@ from .common import read_parquet, slices
 #: Distinct words whose ids a Python worker remembers.
 WORDS_KEPT = 1 << 19
 # The characters that Unicode calls white space; str.split() also cuts at \x1c-\x1f.
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[^{_BLANK}]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
