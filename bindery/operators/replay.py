@@ -116,7 +116,7 @@ class Replay:
             frame.unpersist()
 
 
-def _block(block_micros: int) -> Column:
+def event_block(block_micros: int) -> Column:
     return (F.when(F.col("seq") == START_SEQ, F.lit(START_SEQ))
              .otherwise(time_block(F.col("ts"), block_micros)))
 
@@ -150,7 +150,7 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
     terminator_rows = terminators.withColumn("in_catalog", F.lit(False))
     segmented = scan_next(
         start_rows.unionByName(change_rows).unionByName(terminator_rows)
-        .withColumn("_block", _block(block_micros)),
+        .withColumn("_block", event_block(block_micros)),
         ["user_id"], "seq", "_block",
         {"segment": F.when(kind.isin("clear", "pay"), F.col("seq"))})
     # Checkpointed: the two folds below scan it again, and a scan reads its input twice.

@@ -124,6 +124,14 @@ def cart_abandonment(spark: SparkSession, base: str, moment: dt.datetime = FOLLO
     return spark.read.schema(abandoned.schema).parquet(folder)
 
 
+def page_totals(result: rp.Replay, books: DataFrame) -> DataFrame:
+    """Every user's cart after a replay with the value of its visible lines."""
+    values = (result.lines.join(books.select("book_id", "price"), "book_id").groupBy("user_id")
+              .agg(F.sum(line_value(F.col("price"), F.col("quantity"))).alias("_value")))
+    return result.heads.join(values, "user_id", "left").select(
+        "cart_id", "user_id", F.coalesce("_value", zero()).cast(MONEY_SUM).alias("computed_total"))
+
+
 def replayed_cart_summary(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
     """Every user's cart page after the replay.
 

@@ -41,6 +41,9 @@ WEB_REQUESTS = _schema(("seq", LongType()), ("ts", TimestampType()),
                        ("method", StringType()), ("path", StringType()),
                        ("content_type", StringType()), ("body", StringType()))
 
+PRICE_CHANGES = _schema(("change_id", LongType()), ("book_id", LongType()),
+                        ("effective_at", TimestampType()), ("old_price", MONEY), ("new_price", MONEY))
+
 TABLES = {
     "books": BOOKS,
     "users": USERS,
@@ -49,4 +52,5 @@ TABLES = {
     "cart_commands": CART_COMMANDS,
     "account_events": ACCOUNT_EVENTS,
     "web_requests": WEB_REQUESTS,
+    "price_changes": PRICE_CHANGES,
 }

@@ -15,9 +15,14 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def stream_path(base: str, name: str) -> str:
+    """The path by which a stream reads one table, be it a file or a folder of files."""
+    return os.path.join(base, f"{{{name}}}.parquet")  # a stream takes a single file only as a pattern
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one shop table (``books``, ``users``, ``carts``, ``cart_items``,
-    ``cart_commands``, ``account_events`` or ``web_requests``) below ``base``.
+    ``cart_commands``, ``account_events``, ``web_requests`` or ``price_changes``) below ``base``.
 
     The schema is fixed, never inferred, so every scale and every file agrees on types;
     Parquet still prunes columns and pushes filters down to the scan.

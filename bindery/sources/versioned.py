@@ -62,11 +62,13 @@ class VersionedStore:
         return f"{self.root}/versions/{version}/{uuid.uuid4().hex}"
 
     def commit(self, version: str, ordinal: int, tables: dict[str, DataFrame],
-               folder: str | None = None, partition_by: dict[str, str] | None = None) -> str:
+               folder: str | None = None, partition_by: dict[str, str] | None = None,
+               check: Callable[[str], None] | None = None) -> str:
         """Write ``tables`` as ``version`` and mark it complete; returns its folder.
 
         ``partition_by`` names, per table, a column to lay the table out by, so readers
-        of part of it read only those files.
+        of part of it read only those files.  ``check`` is given the written folder and raises
+        if the version must not be marked.
         """
         folder = folder or self.new_folder(version)
         for name, frame in tables.items():
@@ -74,6 +76,8 @@ class VersionedStore:
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(partition_by[name])
             writer.parquet(f"{folder}/{name}")
+        if check is not None:
+            check(folder)
         marker = self.spark.createDataFrame(
             [(version, ordinal, folder)], "version string, ordinal bigint, path string"
         ).withColumn("committed_at", F.current_timestamp())

@@ -75,6 +75,7 @@ class AccountStream:
         waiting = distinct_by_seq(pending.unionByName(incoming))
         if applied is not None:
             waiting = waiting.where(F.col("seq") > F.lit(applied))
+        late = incoming.where(F.col("seq") <= F.lit(applied))
         ready, held = hold_back(waiting, newest, self.lateness)
         ready = ready.persist()
         ready_top = ready.agg(F.max("seq")).first()[0]
@@ -83,7 +84,7 @@ class AccountStream:
         marks = [x for x in (applied, ready_top) if x is not None]
         meta = self.spark.createDataFrame([(newest, max(marks) if marks else None)], _META)
         self.store.commit(version, batch_id, {
-            "users": new_users, "sessions": new_sessions, "pending": held,
+            "users": new_users, "sessions": new_sessions, "pending": held, "late": late,
             "attributed": attributed, "rejects": registration.refused, "meta": meta})
         attributed.unpersist()
         registration.accepted.unpersist()

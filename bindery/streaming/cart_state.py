@@ -106,9 +106,10 @@ class CartStateStream:
             newest = batch_newest
         waiting = ops.distinct_by_seq(pending.unionByName(incoming))
         if applied is not None:
-            # Nothing at or below the applied seq can arrive within the lateness bound;
-            # such a row would be a copy of an applied command and is dropped.
+            # Within the lateness bound, only copies of applied commands are at or below the
+            # applied seq.  The ``late`` table keeps these rows, so a broken bound can be seen.
             waiting = waiting.where(F.col("seq") > F.lit(applied))
+        late = incoming.where(F.col("seq") <= F.lit(applied))
         ready, held = hold_back(waiting, newest, self.lateness)
         ready = ready.persist()
         stats = ready.agg(F.max("seq").alias("top_seq"),
@@ -128,7 +129,7 @@ class CartStateStream:
         folder = self.store.new_folder(version)
         new_map = {**mapping, **{b: folder for b in touched}}
         self.store.commit(version, batch_id, {
-            "heads": new_heads, "lines": new_lines, "pending": held, "rejects": new_rejects,
+            "heads": new_heads, "lines": new_lines, "pending": held, "late": late, "rejects": new_rejects,
             "meta": meta,
             "buckets": self.spark.createDataFrame(sorted(new_map.items()), _BUCKET_MAP)},
             folder=folder, partition_by={"heads": "bucket", "lines": "bucket"})

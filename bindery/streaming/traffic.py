@@ -46,11 +46,11 @@ def run_hourly_counts(spark: SparkSession, folder: str, output: str, checkpoint:
     return query
 
 
-def hourly_counts_so_far(spark: SparkSession, output: str, folder: str) -> DataFrame:
+def hourly_counts_so_far(spark: SparkSession, output: str, log: DataFrame) -> DataFrame:
     """Finished hours from the stream's output, plus the hours still open.
 
     Open hours (not yet emitted because rows for them could still arrive) are counted
-    from the log files read so far.
+    from ``log``, the commands read so far.
     """
     done = spark.read.schema(
         "window_start timestamp, action string, commands bigint, users bigint, anonymous bigint"
@@ -59,6 +59,5 @@ def hourly_counts_so_far(spark: SparkSession, output: str, folder: str) -> DataF
     # the bound is pushed down to the file scan.
     bound = done.select(F.coalesce(F.max("window_start") + F.expr("INTERVAL 1 HOUR"),
                                    F.lit("0001-01-01").cast("timestamp"))).scalar()
-    log = spark.read.schema(schemas.CART_COMMANDS).parquet(folder)
     open_rows = log.where(F.col("ts") >= bound).distinct()
     return done.unionByName(action_counts_hourly(open_rows, utc_hour_start(F.col("ts"))))

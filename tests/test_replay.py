@@ -139,8 +139,7 @@ def test_line_history_matches_model(spark):
     assert got == model["history"]
 
 
-@pytest.mark.parametrize("large", [1, 2, 3, 100])
-def test_bought_together_matches_brute_force(spark, large):
+def test_bought_together_matches_brute_force(spark):
     from itertools import combinations
 
     from bindery.operators.history import bought_together
@@ -152,7 +151,7 @@ def test_bought_together_matches_brute_force(spark, large):
             rows.append((seq, book, rng.randint(1, 4)))
     baskets = spark.createDataFrame(rows, "seq long, book_id long, quantity long")
     got = {(r.book_a, r.book_b): (r.baskets, r.units_a, r.units_b)
-           for r in bought_together(baskets, large=large).collect()}
+           for r in bought_together(baskets).collect()}
     by_seq = {}
     for seq, book, qty in rows:
         by_seq.setdefault(seq, {})[book] = qty

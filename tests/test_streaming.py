@@ -6,9 +6,13 @@ import tempfile
 
 from bindery import schemas
 from bindery.operators import commands as ops
+from bindery.functions.time import utc_hour_start
 from bindery.operators import replay as rp
+from bindery.operators.activity import action_counts_hourly
+from bindery.plans import accounts, replay, requests, streams
 from bindery.streaming.cart_state import CartStateStream
 
+from .conftest import as_rows
 from .test_replay import BOOKS, CARTS, ITEMS, outcome, small_shop
 
 
@@ -43,3 +47,44 @@ def test_cart_stream_equals_replay_across_restart(spark):
     assert streamed["lines"] == batch["lines"]
     assert streamed["heads"] == batch["heads"]
     assert {r.seq: r.reason for r in job.rejects().collect()} == batch["rejects"]
+
+
+def deliver_in_two_runs(spark, data_dir, table, folder, run):
+    """Store a log as several files, run on the first half of them, then on all."""
+    log = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet")).orderBy("ts", "seq").collect()
+    step = len(log) // 4 + 1
+    target = os.path.join(folder, f"{table}.parquet")
+    for part in range(4):
+        (spark.createDataFrame(log[part * step:(part + 1) * step], schemas.TABLES[table])
+         .coalesce(1).write.mode("append").parquet(target))
+        if part % 2:
+            result = run()
+    return result
+
+
+def test_account_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    users = spark.read.schema(schemas.USERS).parquet(f"{base}/users.parquet")
+    users.write.parquet(f"{tmp_path}/users.parquet")
+    state = f"{tmp_path}/state"
+    events = deliver_in_two_runs(spark, data_dir, "account_events", str(tmp_path),
+                                 lambda: streams.stream_session_identity(spark, str(tmp_path), state))
+    assert as_rows(events.collect()) == as_rows(accounts.attribute_sessions(spark, base).collect())
+    created = streams.stream_registrations(spark, str(tmp_path), state)
+    assert as_rows(created.collect()) == as_rows(accounts.register_accounts(spark, base).collect())
+
+
+def test_ingest_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
+    got = deliver_in_two_runs(spark, data_dir, "web_requests", str(tmp_path),
+                              lambda: streams.stream_ingest_requests(spark, str(tmp_path), f"{tmp_path}/state"))
+    want = requests.ingest_web_requests(spark, os.path.join(data_dir, "sf0.001"))
+    assert as_rows(got.collect()) == as_rows(want.collect())
+
+
+def test_streams_read_the_tables_as_they_are(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    assert (as_rows(streams.stream_cart_state(spark, base).collect())
+            == as_rows(replay.apply_cart_log(spark, base).collect()))
+    log = spark.read.schema(schemas.CART_COMMANDS).parquet(f"{base}/cart_commands.parquet").distinct()
+    assert (as_rows(streams.action_counts_hourly(spark, base).collect())
+            == as_rows(action_counts_hourly(log, utc_hour_start(log.ts)).collect()))
