@@ -140,6 +140,10 @@ def _extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
                      for html, path in zip(part.to_pylist(), places.to_pylist())], pa.string())
 
 
+# Tasks that may share the pages of one host.
+HOST_PARTS = 32
+
+
 def host_of(url: str = "url"):
     """The lower-case host name of a URL, empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)),
@@ -165,8 +169,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     empty line.  A NULL or text-free html gives the empty text; pages without a host vote
     together; repeated rows each get their own result row.
     """
-    return (pages.select("page_id", "url", "html", host_of().alias("host"))
-            .join(host_paths(pages), "host", "left")
+    # A large host is dealt out in parts, each of which meets its own copy of the host's path.
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
+    paths = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return (pages.select("page_id", "url", "html", host_of().alias("host"), part.alias("part"))
+            .join(paths, ["host", "part"], "left")
             .select("page_id", "url", F.arrow_udf(_extract, "string")("html", "path").alias("text")))
 
 
