@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import email_key, or_default, present
-from ..session import checkpoint_root
+from ..session import cut_lineage
 from ..functions.time import MICROS_PER_HOUR, time_block
 from .commands import distinct_by_seq
 from .ordered import number_rows, scan_last
@@ -227,39 +227,37 @@ def shared_sessions(attributed: DataFrame) -> DataFrame:
             .where(F.col("users") >= 2))
 
 
-def link_components(attributed: DataFrame, spark: SparkSession,
-                    checkpoint_every: int = 4) -> DataFrame:
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """Each edge ``a, b`` with ``low``, the smallest of ``a`` and its neighbours."""
+    lows = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    return edges.join(lows, "a")
+
+
+def link_components(attributed: DataFrame) -> DataFrame:
     """Users grouped into clusters linked through shared sessions, transitively.
 
-    Label propagation: every user starts with its own id; each round, a session takes
-    the smallest label of its users and every user the smallest label of its sessions.
-    It stops when no label changes, which takes as many rounds as the longest chain
-    of links.  Lineage is cut with a reliable checkpoint every few rounds, so a lost
-    executor never replays more than those rounds.
+    Links are rewired until every user points at the smallest id of its cluster: first each
+    user's larger neighbours are linked to its smallest one, then its smaller ones are
+    (alternating large stars and small stars).  The number of rounds grows with the logarithm
+    of the number of users, not with the longest chain.  Each round is checkpointed.
     """
-    checkpoint_root(spark)
-    edges = (attributed.where(F.col("user_id").isNotNull())
-             .select("session_id", "user_id").distinct()
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    labels = edges.select("user_id").distinct().withColumn("component", F.col("user_id"))
-    round_no = 0
-    while True:
-        round_no += 1
-        per_session = (edges.join(labels, "user_id")
-                       .groupBy("session_id").agg(F.min("component").alias("_s")))
-        proposed = (edges.join(per_session, "session_id")
-                    .groupBy("user_id").agg(F.min("_s").alias("_p")))
-        updated = (labels.join(proposed, "user_id", "left")
-                   .select("user_id", F.least("component", F.coalesce("_p", "component"))
-                           .alias("component")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "user_id")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+    pairs = cut_lineage(attributed.where(F.col("user_id").isNotNull()).select("session_id", "user_id").distinct())
+    users = pairs.select("user_id").distinct()
+    # A session links each of its users to the smallest one.
+    firsts = pairs.groupBy("session_id").agg(F.min("user_id").alias("b"))
+    edges = cut_lineage(pairs.join(firsts, "session_id").where("user_id != b")
+                        .select(F.col("user_id").alias("a"), "b").distinct())
+    state = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")))
+    before, now = None, edges.agg(state).first()
+    while now != before:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (_smallest_neighbour(both).where("b > a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        small = _smallest_neighbour(large)
+        edges = cut_lineage(small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                            .unionByName(small.select("a", F.col("low").alias("b"))).distinct())
+        before, now = now, edges.agg(state).first()
+    labels = users.join(edges.withColumnRenamed("a", "user_id"), "user_id", "left").select(
+        "user_id", F.coalesce("b", "user_id").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("user_id", "component", "size")

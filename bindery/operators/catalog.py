@@ -169,8 +169,7 @@ def _fallback_rows() -> list[tuple]:
 def home_feed(books: DataFrame) -> DataFrame:
     """All rows of the home page: one spotlight, the staff picks and one row per shelf.
 
-    A section without live rows (only possible for an empty catalog) is replaced by the
-    shop's fixed fallback rows.
+    An empty catalog gives the shop's fixed fallback rows instead.
     """
     spotlight = featured_book(books).select(
         F.lit("spotlight").alias("section"), F.lit(1).alias("position"),
@@ -187,5 +186,7 @@ def home_feed(books: DataFrame) -> DataFrame:
             .select(*HOME_FEED_COLUMNS))
     live = live.select([F.col(f.name).cast(f.dataType) for f in _HOME_FEED_SCHEMA])
     fallback = books.sparkSession.createDataFrame(_fallback_rows(), _HOME_FEED_SCHEMA)
-    missing = fallback.join(live.select("section").distinct(), "section", "left_anti")
+    # Every section has live rows as soon as the catalog has a book.
+    no_books = books.select("book_id").limit(1).agg(F.count(F.lit(1)) == 0).scalar()
+    missing = fallback.where(no_books)
     return live.unionByName(missing.select(*HOME_FEED_COLUMNS))

@@ -60,10 +60,15 @@ def catalog_ids(books: DataFrame) -> DataFrame:
 
 
 def with_catalog_flag(commands: DataFrame, books: DataFrame) -> DataFrame:
-    """Add ``in_catalog``: the posted book id is positive and names a catalog book."""
-    catalog = catalog_ids(books)
+    """Add ``in_catalog``: the posted book id is positive and names a catalog book.
+
+    ``commands`` has ``seq`` and ``book_id``.
+    """
+    catalog = catalog_ids(books).withColumnRenamed("book_id", "_sought")
     listed = F.coalesce(F.col("_listed"), F.lit(False)) & F.coalesce(F.col("book_id") > 0, F.lit(False))
-    return (commands.join(catalog, "book_id", "left")
+    # Many commands post no book; negative stand-ins, which are never listed, spread them.
+    sought = F.coalesce("book_id", -1 - F.pmod("seq", F.lit(1 << 20)))
+    return (commands.withColumn("_sought", sought).join(catalog, "_sought", "left")
             .select(*commands.columns, listed.alias("in_catalog")))
 
 

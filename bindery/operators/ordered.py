@@ -6,7 +6,7 @@ task alone would scan a third of the data.  The scans here cut each key's rows i
 *blocks*: a caller-supplied block number that never decreases as the order column
 grows (for the shop's logs, a fixed-length time block of ``ts``).  Each block is
 scanned by its own window; a small per-key table of block summaries carries values
-from one block to the next, and is joined back on ``(key, block)``.  No window
+from one block to the next, and is joined back to the block's rows.  No window
 partition ever holds more than one block of one key.
 
 Results do not depend on the block length; only the work per task does.
@@ -45,36 +45,35 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], out: str) -> DataF
             .drop("_range", "_local", "_shift"))
 
 
+def _parts(df: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+    """Add ``_part``, the block of a key as one value.
+
+    Parts with a NULL key field equal each other, so a plain equality join finds them and
+    the rows keep the partitioning of their window.
+    """
+    return df.withColumn("_part", F.struct(*keys, F.col(block).alias("_at")))
+
+
 def _scan(df: DataFrame, keys: Sequence[str], order: str, block: str,
           values: dict[str, Column], forward: bool, inclusive: bool) -> DataFrame:
-    part = [*keys, block]
     names = {out: f"_v{i}" for i, out in enumerate(values)}
-    df = df.select("*", *[col.alias(names[out]) for out, col in values.items()])
-    if forward:
-        bounds = (Window.unboundedPreceding, 0 if inclusive else -1)
-        pick, block_pick = F.last, F.max_by
-        carry_frame = (Window.unboundedPreceding, -1)
-    else:
-        bounds = (0 if inclusive else 1, Window.unboundedFollowing)
-        pick, block_pick = F.first, F.min_by
-        carry_frame = (1, Window.unboundedFollowing)
-    within = Window.partitionBy(*part).orderBy(order).rowsBetween(*bounds)
-    scanned = df.select("*", *[pick(v, ignorenulls=True).over(within).alias(f"{v}_in")
-                               for v in names.values()])
+    rows = _parts(df.select("*", *[col.alias(names[out]) for out, col in values.items()]), keys, block)
+    # A backward scan reads its rows in falling order, so that frames only ever grow.
+    direction, block_pick = (F.asc, F.max_by) if forward else (F.desc, F.min_by)
+    within = Window.partitionBy("_part").orderBy(direction(order)).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    scanned = rows.select("*", *[F.last(v, ignorenulls=True).over(within).alias(f"{v}_in")
+                                 for v in names.values()])
     # Summarised from the scanned rows, so the summary reuses the window's partitioning.
-    summary = scanned.groupBy(*part).agg(*[
+    summary = scanned.groupBy("_part").agg(*[
         block_pick(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"{v}_b")
         for v in names.values()])
-    across = Window.partitionBy(*keys).orderBy(block).rowsBetween(*carry_frame)
-    carry = summary.select(*part, *[pick(f"{v}_b", ignorenulls=True).over(across).alias(f"{v}_c")
-                                    for v in names.values()])
-    # Null-safe, so a NULL key (say, a stored line without a book) keeps its carry.
-    s, c = scanned.alias("_s"), carry.alias("_c")
-    cond = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_c.{k}")) for k in part]
-    joined = s.join(c, cond, "left")
-    return joined.select(
-        *[F.col(f"_s.{col}") for col in df.columns if col not in names.values()],
-        *[F.coalesce(F.col(f"_s.{v}_in"), F.col(f"_c.{v}_c")).alias(out) for out, v in names.items()])
+    across = Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(
+        direction(F.col("_part")["_at"])).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_part", *[F.last(f"{v}_b", ignorenulls=True).over(across).alias(f"{v}_c")
+                                      for v in names.values()])
+    return scanned.join(carry, "_part", "left").select(
+        *df.columns, *[F.coalesce(f"{v}_in", f"{v}_c").alias(out) for out, v in names.items()])
 
 
 def scan_last(df: DataFrame, keys: Sequence[str], order: str, block: str,
@@ -83,7 +82,7 @@ def scan_last(df: DataFrame, keys: Sequence[str], order: str, block: str,
     before each row (by ``order``) among the rows of the same ``keys``.
 
     With ``inclusive=False`` the row itself is skipped.  ``block`` must never decrease
-    as ``order`` grows within a key; key columns must not be NULL.  A value may be a
+    as ``order`` grows within a key; NULL is a key like any other.  A value may be a
     struct, to carry several columns from the same row.  All values share one pass.
     """
     return _scan(df, keys, order, block, values, True, inclusive)
@@ -98,13 +97,12 @@ def scan_next(df: DataFrame, keys: Sequence[str], order: str, block: str,
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, block: str,
                 value: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` (NULL as 0) over the rows at or before each row."""
-    part = [*keys, block]
-    df = df.withColumn("_val", F.coalesce(value, F.lit(0)))
-    within = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = df.withColumn("_in", F.sum("_val").over(within))
-    totals = df.groupBy(*part).agg(F.sum("_val").alias("_b"))
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*part, F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_carry"))
-    return (scanned.join(carry, part, "left")
-            .withColumn(out, F.col("_in") + F.col("_carry"))
-            .drop("_val", "_in", "_carry"))
+    rows = _parts(df.withColumn("_val", F.coalesce(value, F.lit(0))), keys, block)
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = rows.withColumn("_in", F.sum("_val").over(within))
+    totals = scanned.groupBy("_part").agg(F.sum("_val").alias("_b"))
+    before = Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(
+        F.col("_part")["_at"]).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("_part", F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_carry"))
+    return (scanned.join(carry, "_part", "left")
+            .select(*df.columns, (F.col("_in") + F.col("_carry")).alias(out)))

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import line_value, price_or_zero
@@ -70,32 +70,56 @@ def prepare_commands(commands: DataFrame, books: DataFrame) -> DataFrame:
     return cmds.withColumns({"reason": reason, "kind": kind})
 
 
+def _effects(events: DataFrame, keys: list[str], block: str) -> DataFrame:
+    """What the events of each line do to it within each block, as one ``effect``.
+
+    ``made`` and ``fresh`` tell whether the line exists after the block, and with which
+    quantity, if it did not exist before or the block deletes it (``reset``).  An existing
+    line otherwise becomes ``replaced``, if that is not NULL, or grows by ``added``.
+    """
+    kind, seq = F.col("kind"), F.col("seq")
+    later = Window.partitionBy(*keys, block).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = events.select(*keys, block, "seq", "kind", "amount",
+                           (F.count(F.when(kind == "del", 1)).over(later) == 0).alias("_lasts"),
+                           (F.count(F.when(kind == "set", 1)).over(later) == 0).alias("_counts"))
+    add, put = (kind == "add") & F.col("_lasts"), (kind == "set") & F.col("_lasts")
+    sums = placed.groupBy(*keys, block).agg(
+        F.max(kind == "del").alias("reset"),
+        F.min(F.when(add, seq)).alias("_created"),
+        F.sum(F.when(add, F.col("amount"))).alias("added"),
+        F.max(F.when(put, seq)).alias("_set"),
+        (F.max_by("amount", F.when(put, seq))
+         + F.coalesce(F.sum(F.when(add & F.col("_counts"), F.col("amount"))), F.lit(0))).alias("replaced"))
+    return sums.select(*keys, F.struct(
+        F.col(block).alias("at"), "reset", F.col("_created").isNotNull().alias("made"),
+        F.when(F.col("_set") > F.col("_created"), F.col("replaced")).otherwise(F.col("added"))
+         .cast("bigint").alias("fresh"),
+        F.col("replaced").cast("bigint").alias("replaced"),
+        F.col("added").cast("bigint").alias("added")).alias("effect"))
+
+
+def _apply_effect(line: Column, effect: Column) -> Column:
+    grown = F.coalesce(line["quantity"] + effect["added"], line["quantity"], effect["added"])
+    anew = effect["reset"] | ~line["exists"]
+    return F.struct(
+        F.when(anew, effect["made"]).otherwise(F.lit(True)).alias("exists"),
+        F.when(anew, effect["fresh"]).otherwise(F.coalesce(effect["replaced"], grown)).alias("quantity"))
+
+
 def fold_lines(events: DataFrame, keys: list[str], block: str = "_block") -> DataFrame:
     """Fold each line's ``add``/``set``/``del`` events (``seq``, ``kind``, ``amount``).
 
-    Returns ``keys`` and ``quantity`` for the lines that exist after the last event.
-    A block-split scan tells every add whether a delete or a set follows it; then one
-    aggregation, combinable map-side, finds the last delete and set and sums the adds
-    after them.  No per-line result is joined back to the events, so a line with a huge
-    number of events is spread over many tasks like any other.
+    Returns ``keys`` and ``quantity`` for the lines that exist after the last event.  The
+    events of a line within one block become one small effect, and a line's effects (one for
+    each block of the log at most) are then applied in order.  Nothing is joined back to the
+    events, and a line with a huge number of events is spread over as many tasks as it has
+    blocks.
     """
-    kind, seq = F.col("kind"), F.col("seq")
-    scanned = scan_next(events, keys, "seq", block,
-                        {"_next_del": F.when(kind == "del", seq),
-                         "_next_set": F.when(kind == "set", seq)}, inclusive=False)
-    live = (kind == "add") & F.col("_next_del").isNull()
-    last = live & F.col("_next_set").isNull()
-    sums = scanned.groupBy(*keys).agg(
-        F.max(F.when(kind == "set", seq)).alias("_set"),
-        F.max_by("amount", F.when(kind == "set", seq)).alias("_set_to"),
-        F.min(F.when(live, seq)).alias("_created"),
-        F.sum(F.when(live, F.col("amount"))).alias("_added"),
-        F.sum(F.when(last, F.col("amount"))).alias("_added_after_set"))
-    set_counts = F.col("_set").isNotNull() & (F.col("_set") > F.col("_created"))
-    quantity = (F.when(set_counts, F.col("_set_to") + F.coalesce(F.col("_added_after_set"), F.lit(0)))
-                 .otherwise(F.col("_added")))
-    return (sums.where(F.col("_created").isNotNull())
-            .select(*keys, quantity.cast("bigint").alias("quantity")))
+    start = F.struct(F.lit(False).alias("exists"), F.lit(None).cast("bigint").alias("quantity"))
+    return (_effects(events, keys, block)
+            .groupBy(*keys).agg(F.sort_array(F.collect_list("effect")).alias("_effects"))
+            .select(*keys, F.aggregate("_effects", start, _apply_effect).alias("_line"))
+            .where("_line.exists").select(*keys, F.col("_line.quantity").alias("quantity")))
 
 
 @dataclass
@@ -153,7 +177,7 @@ def replay(heads: DataFrame, lines: DataFrame, commands: DataFrame, books: DataF
         .withColumn("_block", event_block(block_micros)),
         ["user_id"], "seq", "_block",
         {"segment": F.when(kind.isin("clear", "pay"), F.col("seq"))})
-    # Checkpointed: the two folds below scan it again, and a scan reads its input twice.
+    # Checkpointed: the two folds below both read it.
     segmented = cut_lineage(
         segmented.withColumn("segment", F.coalesce("segment", F.lit(OPEN_SEGMENT))))
     line_events = segmented.where(kind.isin("add", "set", "del"))

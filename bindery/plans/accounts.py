@@ -102,4 +102,4 @@ def shared_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def account_link_components(spark: SparkSession, base: str) -> DataFrame:
     """Users clustered through shared sessions."""
-    return acc.link_components(attributed_events(spark, base), spark)
+    return acc.link_components(attributed_events(spark, base))

@@ -98,7 +98,7 @@ def test_link_components_match_union_find(spark):
     pairs = [("s1", 1), ("s1", 2), ("s2", 2), ("s2", 3), ("s3", 4), ("s4", 5), ("s4", 6),
              ("s5", 6), ("s5", 7), ("s6", 9), ("s7", 8), ("s7", 9), ("s8", 3), ("s8", 10)]
     attributed = spark.createDataFrame(pairs, "session_id string, user_id bigint")
-    got = {r.user_id: (r.component, r.size) for r in acc.link_components(attributed, spark).collect()}
+    got = {r.user_id: (r.component, r.size) for r in acc.link_components(attributed).collect()}
     parent = {}
 
     def find(x):
