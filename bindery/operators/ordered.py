@@ -64,8 +64,8 @@ def _scan(df: DataFrame, keys: Sequence[str], order: str, block: str,
         Window.unboundedPreceding, 0 if inclusive else -1)
     scanned = rows.select("*", *[F.last(v, ignorenulls=True).over(within).alias(f"{v}_in")
                                  for v in names.values()])
-    # Summarised from the scanned rows, so the summary reuses the window's partitioning.
-    summary = scanned.groupBy("_part").agg(*[
+    # Needs no window: Spark reads only the columns used here and combines them before the shuffle.
+    summary = rows.groupBy("_part").agg(*[
         block_pick(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"{v}_b")
         for v in names.values()])
     across = Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(
@@ -100,7 +100,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, block: str,
     rows = _parts(df.withColumn("_val", F.coalesce(value, F.lit(0))), keys, block)
     within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = rows.withColumn("_in", F.sum("_val").over(within))
-    totals = scanned.groupBy("_part").agg(F.sum("_val").alias("_b"))
+    totals = rows.groupBy("_part").agg(F.sum("_val").alias("_b"))
     before = Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(
         F.col("_part")["_at"]).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select("_part", F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_carry"))
