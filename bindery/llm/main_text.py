@@ -3,23 +3,30 @@
 Pages of one host share a template.  Each page scores its containers by the share of the
 page's prose that they hold.  Spark adds those scores up per host and *generalised path*
 (tags and classes from the root, digits masked), and picks the deepest path that holds
-nearly all prose.  Every page is then read again through its host's path.
+nearly all prose.  That path shows where the article is, not where it ends: titles, leads and
+closing parts often stand beside it.  So of the containers beside it, only those are left out
+whose text is the same on different pages of the host, and lists of links.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_parquet, slices
+from .common import read_parquet, slices, store
 
 #: A path is deep enough while it holds this share of the prose of the best one.
 ENOUGH = 0.8
+#: A container belongs to the template if so many different pages, and all others, repeat its text.
+REPEATED = 5
+#: So many blocks of nothing but links are a menu.
+MENU = 3
 
 # Elements that hold other blocks and so can be the place of the main text.
 _CONTAINERS = set("body main article section div td center".split())
@@ -104,40 +111,68 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
-def container_shares(html: str) -> dict[str, float]:
+def container_shares(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     """The share of a page's prose (text outside links) below each container path."""
     shares: dict[str, float] = defaultdict(float)
-    for path, text, linked in _Page(html).blocks:
-        prose, steps = max(0, len(text) - linked), path.split("/")
-        for depth in range(1, len(steps) + 1):
-            shares["/".join(steps[:depth])] += prose
+    for path, text, linked in blocks:
+        for place in _places(path):
+            shares[place] += max(0, len(text) - linked)
     total = shares.get("", 0)
     return {path: prose / total for path, prose in shares.items()} if total else {}
 
 
-def main_text(html: str, path: str | None) -> str:
-    """The blocks of a page below ``path``, or below its own best one if it has no such path."""
+def _places(path: str) -> list[str]:
+    """A path and all that enclose it, from the root."""
+    steps = path.split("/")
+    return ["/".join(steps[:depth]) for depth in range(1, len(steps) + 1)]
+
+
+def _below(path: str, place: str) -> bool:
+    return path == place or path.startswith(place + "/")
+
+
+def main_text(html: str, path: str | None, repeated: list[str] | None = None) -> str:
+    """The blocks of a page without the menus and the ``repeated`` containers beside its article.
+
+    The article is around ``path``, or around the page's own best path if most prose is elsewhere.
+    """
     blocks = _Page(html).blocks
-    inside = [t for p, t, _ in blocks if path is not None and (p == path or p.startswith(path + "/"))]
-    if not inside and blocks:
-        own = container_shares(html)
-        if own:
-            best = max((p for p, share in own.items() if share >= ENOUGH), key=lambda p: p.count("/"))
-            inside = [t for p, t, _ in blocks if p == best or p.startswith(best + "/")]
-        else:
-            inside = [t for _, t, _ in blocks]
-    return "\n\n".join(inside)
+    shares = container_shares(blocks)
+    if shares and (path is None or shares.get(path, 0) < ENOUGH):
+        path = max((p for p, share in shares.items() if share >= ENOUGH), key=lambda p: p.count("/"))
+    if shares:
+        sizes = Counter(p for p, _, _ in blocks)
+        same = {place for place in repeated or [] if not _below(path, place)}
+        template = {p for p in sizes if not _below(p, path) and not _below(path, p) and (
+            shares[p] == 0 and sizes[p] >= MENU or not same.isdisjoint(_places(p)))}
+        blocks = [b for b in blocks if b[0] not in template]
+    return "\n\n".join(text for _, text, _ in blocks)
 
 
-def _shares(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("share", pa.float64())]))
-    return pa.array([[{"path": p, "share": s} for p, s in container_shares(html or "").items()]
-                     for part in slices(pages) for html in part.to_pylist()], kind)
+_VOTES = "array<struct<path: string, share: double, digest: bigint, page: bigint>>"
 
 
-def _extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
-    return pa.array([main_text(html or "", path) for part, places in zip(slices(pages), slices(paths))
-                     for html, path in zip(part.to_pylist(), places.to_pylist())], pa.string())
+def _votes(pages: pa.Array) -> pa.Array:
+    """For each container path of a page: its share of the prose, and digests of its text and of the page's."""
+    kind = pa.list_(pa.struct([("path", pa.string()), ("share", pa.float64()), ("digest", pa.int64()),
+                               ("page", pa.int64())]))
+
+    def votes(html: str) -> list[dict]:
+        blocks, digests = _Page(html).blocks, defaultdict(xxhash.xxh3_64)
+        for path, text, _ in blocks:
+            for place in _places(path):
+                digests[place].update(text + "\n")
+        found = {place: digest.intdigest() >> 1 for place, digest in digests.items()}
+        return [{"path": path, "share": share, "digest": found[path], "page": found[""]}
+                for path, share in container_shares(blocks).items()]
+    return pa.array([votes(html or "") for part in slices(pages) for html in part.to_pylist()], kind)
+
+
+def _extract(pages: pa.Array, paths: pa.Array, repeated: pa.Array) -> pa.Array:
+    return pa.array([main_text(html or "", path, same)
+                     for part, places, others in zip(slices(pages), slices(paths), slices(repeated))
+                     for html, path, same in zip(part.to_pylist(), places.to_pylist(), others.to_pylist())],
+                    pa.string())
 
 
 # Tasks that may share the pages of one host.
@@ -151,21 +186,33 @@ def host_of(url: str = "url"):
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The container path that the pages of each host agree on: ``host, path``."""
-    shares = F.arrow_udf(_shares, "array<struct<path: string, share: double>>")
-    votes = (pages.select(host_of().alias("host"), F.explode(shares("html")).alias("vote"))
-             .groupBy("host", "vote.path").agg(F.sum("vote.share").alias("votes")))
+    """What the pages of each host agree on: ``host, path, repeated``.
+
+    ``path`` is the container around most prose; ``repeated`` are the containers outside it that
+    have the same text wherever they occur, on ``REPEATED`` or more different pages.
+    """
+    # Each page sets one bit of 64, so the bits set are a lower bound for the number of different pages.
+    bit = F.expr("shiftleft(1L, cast(vote.page % 64 as int))")
+    votes = store(pages.select(host_of().alias("host"), F.explode(F.arrow_udf(_votes, _VOTES)("html")).alias("vote"))
+                  .groupBy("host", "vote.path").agg(
+                      F.sum("vote.share").alias("votes"), F.bit_count(F.bit_or(bit)).alias("pages"),
+                      (F.min("vote.digest") == F.max("vote.digest")).alias("same")), "main_text")
     best = votes.groupBy("host").agg(F.max("votes").alias("most"))
     depth = F.length("path") - F.length(F.replace(F.col("path"), F.lit("/"), F.lit("")))
-    return (votes.join(best, "host").where(F.col("votes") >= ENOUGH * F.col("most"))
-            .groupBy("host").agg(F.max_by("path", F.struct(depth, "votes", "path")).alias("path")))
+    paths = (votes.join(best, "host").where(F.col("votes") >= ENOUGH * F.col("most"))
+             .groupBy("host").agg(F.max_by("path", F.struct(depth, "votes", "path")).alias("path")))
+    repeated = (votes.where(F.col("same") & (F.col("pages") >= REPEATED))
+                .join(paths.select("host", F.col("path").alias("place")), "host")
+                .where(~F.startswith(F.concat("path", F.lit("/")), F.concat("place", F.lit("/"))))
+                .groupBy("host").agg(F.collect_list("path").alias("repeated")))
+    return paths.join(repeated, "host", "left")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return ``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``).
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments
-    are left out.  White space inside a block becomes one blank, and blocks are joined by an
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, reader comments and
+    what a host's pages repeat beside their articles are left out.  White space inside a block becomes one blank, and blocks are joined by an
     empty line.  A NULL or text-free html gives the empty text; pages without a host vote
     together; repeated rows each get their own result row.
     """
@@ -174,7 +221,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     paths = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     return (pages.select("page_id", "url", "html", host_of().alias("host"), part.alias("part"))
             .join(paths, ["host", "part"], "left")
-            .select("page_id", "url", F.arrow_udf(_extract, "string")("html", "path").alias("text")))
+            .select("page_id", "url", F.arrow_udf(_extract, "string")("html", "path", "repeated").alias("text")))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

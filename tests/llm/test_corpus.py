@@ -185,6 +185,19 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == {1: expected, 2: expected, 3: "", 4: "plain words"}
 
 
+def test_main_text_keeps_what_stands_beside_most_of_the_prose(spark):
+    # Pages made up for this test: one host, whose fifth page has its text in another container.
+    prose = [words(80, i + 2) for i in range(7)]
+    strip, menu = "<div class=strip>Open all week</div>", "<div class=more>" + "<p><a href=/>One more</a></p>" * 3 + "</div>"
+    pages = [f"<body>{strip}{menu}<article><div class=top><h1>Title {i}</h1></div><p>Lead {i}</p>"
+             f"<div class=content><p>{text}</p></div><div class=end>Written by {i}</div></article>" for i, text in enumerate(prose)]
+    pages[5] = f"<body>{strip}<div class=story><p>{prose[5]}</p></div><article><div class=content>Short</div></article>"
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    expected = {i: f"Title {i}\n\nLead {i}\n\n{text}\n\nWritten by {i}" for i, text in enumerate(prose)}
+    assert {r["page_id"]: r["text"] for r in got.collect()} == expected | {5: f"{prose[5]}\n\nShort"}
+
+
 def test_empty_tables(spark, docs, tokenizers, tmp_path):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id bigint, text string")
