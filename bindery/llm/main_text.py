@@ -44,16 +44,37 @@ _MARKS = set("ad ads advert adverts advertisement banner sponsor sponsored promo
              "comments respond disqus notice notices cookie cookies consent popup modal newsletter "
              "subscribe share sharing social related recommended login signup search contentinfo "
              "complementary".split())
+# Readers may write more than the author, so the size of their part says nothing.
+_READERS = set("comment comments respond disqus".split())
+# Names with these words tell how a page is laid out, not what an element is: has-sidebar, comments-open.
+_LAYOUT = set("with without has have no is open opened closed on off enabled disabled free layout".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"},
                       "th": {"td", "th"}, "option": {"option"}}
 
 
+def _marks(*names: str | None) -> set[str]:
+    """The words in class names, ids and roles that mark an element as no part of an article."""
+    found: set[str] = set()
+    for name in " ".join(n or "" for n in names).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words.isdisjoint(_LAYOUT):
+            found |= words & _MARKS
+    return found
+
+
 class _Page(HTMLParser):
-    """Collects the blocks of a page with the path of the container that holds each."""
+    """Collects the blocks of a page with the path of the container that holds each.
 
-    def __init__(self, html: str):
+    Marked elements are left out, but for those whose numbers are in ``kept``.
+    """
+
+    def __init__(self, html: str, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path so far, outside any article
+        self.kept, self.marked = kept, 0
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path so far, never text, marked elements
+        self.around: tuple[int, ...] | None = None  # the marked elements around the first article
+        self.sizes: dict[int, int] = defaultdict(int)  # characters in each marked element, and in the page as 0
+        self.readers: set[int] = set()
         self.blocks: list[tuple[str, str, int]] = []  # path, text, characters in links
         self.words: list[str] = []
         self.linked = 0
@@ -86,15 +107,22 @@ class _Page(HTMLParser):
                 self.pop_to(_CLOSED_BY_SIBLING[tag], {"ul", "ol", "dl", "table"})
         if tag in _VOID:
             return
-        path, outside = self.open[-1][1:] if self.open else ("", False)
+        path, never, marked = self.open[-1][1:] if self.open else ("", False, ())
         found = dict(attrs)
         names = (found.get("class") or "").lower()
         if tag in _CONTAINERS:
             path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "#", names).split())])
-        labels = re.findall("[a-z]+", f"{names} {found.get('id') or ''} {found.get('role') or ''}".lower())
-        outside = (outside or tag in _NEVER or "hidden" in found
-                   or tag not in ("html", "body", "main", "article") and not _MARKS.isdisjoint(labels))
-        self.open.append((tag, path, outside))
+        never = never or tag in _NEVER or "hidden" in found
+        marks = _marks(names, found.get("id"), found.get("role"))
+        if tag in ("main", "article"):
+            if self.around is None and not marks and not never and self.readers.isdisjoint(marked):
+                self.around = marked
+        elif marks and tag not in ("html", "body"):
+            self.marked += 1
+            marked += (self.marked,)
+            if not marks.isdisjoint(_READERS):
+                self.readers.add(self.marked)
+        self.open.append((tag, path, never, marked))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -105,12 +133,33 @@ class _Page(HTMLParser):
         self.pop_to({tag}, _CONTAINERS - {tag} if tag not in _CONTAINERS else set())
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        never, marked = self.open[-1][2:] if self.open else (False, ())
+        if never:
+            return
+        linked = any(element[0] == "a" for element in self.open)
+        if not linked:
+            for number in (0, *marked):
+                self.sizes[number] += len(data.strip())
+        if self.kept.issuperset(marked):
             self.words.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if linked:
                 self.linked += len(data)
 
 
+def _blocks(html: str) -> list[tuple[str, str, int]]:
+    """The blocks of a page outside marked elements.
+
+    A mark does not count on an element around the first article or, in a page without article
+    elements, around most of the prose.
+    """
+    page = _Page(html)
+    wrong = set(page.around or ())
+    if page.around is None:
+        wrong = {number for number, size in page.sizes.items()
+                 if number and number not in page.readers and size >= ENOUGH * page.sizes[0] > 0}
+    return _Page(html, frozenset(wrong)).blocks if wrong else page.blocks
+
+
 def container_shares(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     """The share of a page's prose (text outside links) below each container path."""
     shares: dict[str, float] = defaultdict(float)
@@ -136,7 +185,7 @@ def main_text(html: str, path: str | None, repeated: list[str] | None = None) ->
 
     The article is around ``path``, or around the page's own best path if most prose is elsewhere.
     """
-    blocks = _Page(html).blocks
+    blocks = _blocks(html)
     shares = container_shares(blocks)
     if shares and (path is None or shares.get(path, 0) < ENOUGH):
         path = max((p for p, share in shares.items() if share >= ENOUGH), key=lambda p: p.count("/"))
@@ -158,7 +207,7 @@ def _votes(pages: pa.Array) -> pa.Array:
                                ("page", pa.int64())]))
 
     def votes(html: str) -> list[dict]:
-        blocks, digests = _Page(html).blocks, defaultdict(xxhash.xxh3_64)
+        blocks, digests = _blocks(html), defaultdict(xxhash.xxh3_64)
         for path, text, _ in blocks:
             for place in _places(path):
                 digests[place].update(text + "\n")

@@ -198,6 +198,17 @@ def test_main_text_keeps_what_stands_beside_most_of_the_prose(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == expected | {5: f"{prose[5]}\n\nShort"}
 
 
+def test_marks_on_what_surrounds_the_article_do_not_count():
+    # Pages made up for this test.
+    text, talk = words(60, 3), "<div class='comment-list'><article>Nice!</article></div>"
+    for before, after in (("<div class='content with-sidebar'>", "</div>"), ("<div id=page class=has-sidebar><article>", "</article></div>"),
+                          ("<div class=sidebar-right><article>", "</article></div><p>"), ("<div class=widget>", "</div>"),
+                          ("<div class='post comments-open'>", "</div>")):
+        page = f"<body><div class=site-footer>Contact</div>{before}<p>{text}</p>{talk}{after}"
+        assert main_text.main_text(page, None) == text
+    assert main_text.main_text(f"<body><p>Short</p><div class=comments>{text}</div>", None) == "Short"
+
+
 def test_empty_tables(spark, docs, tokenizers, tmp_path):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id bigint, text string")
