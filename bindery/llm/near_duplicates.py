@@ -8,8 +8,9 @@ that double in size, so a shingle repeated n times costs log n processes.
 
 Texts that agree on a band of components are candidates.  In each bucket of candidates the
 text that shares most buckets with others leads, and only it is compared with the rest, so
-work stays linear in the size of a bucket.  What the leader leaves undecided is compared
-inside the bucket.  Every link is verified on the exact multisets.
+work stays linear in the size of a bucket.  What the leaders leave undecided is joined on its
+rarest shingles: similar texts must share one of them, while texts that only have a template in
+common do not meet.  Every link is verified on the exact multisets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SHINGLE = 5
 SIMILAR = 0.8
 #: 24 bands of 5 components find a pair with similarity 0.8 with probability 0.9999.
 BANDS, ROWS = 24, 5
+#: Texts that share a shingle meet in parts of so many.
+MEETING = 200
 
 
 def shingles(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -99,32 +102,50 @@ def _similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
                     pa.float64())
 
 
-_LINKS_ARROW = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+def _copies(texts: pa.Array) -> pa.Array:
+    """A number for every copy of every shingle of a text, so that multisets compare as sets."""
+    found = []
+    for text in texts.cast(pa.binary()).to_pylist():
+        ids, counts = shingles(text)
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        found.append(mix(np.repeat(ids, counts) + mix(copy.astype(np.uint64))).view(np.int64))
+    return pa.array(found, pa.list_(pa.int64()))
 
 
-def _rest_of_bucket(bucket: pa.Table) -> pa.Table:
-    """Link the members of a bucket that its leader did not settle.
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts from different groups, among them all similar ones.
 
-    Members that the leader is similar to are connected already.  Distances obey the
-    triangle inequality, so two members whose distances to the leader differ by more than
-    the limit cannot be similar and are not compared.
+    ``texts`` has ``node, group, text``.  Texts of size n with similarity s share s * n shingles
+    or more, so they share one of their n - s * n + 1 first ones in any common order.  The order
+    is from rare to frequent, which keeps the meetings small.
     """
-    rows = sorted(bucket.to_pylist(), key=lambda r: r["similarity"])
-    bags = [shingles(r["text"].encode()) for r in rows]
-    group = [-1 if r["similarity"] >= SIMILAR else i for i, r in enumerate(rows)]
-    links = []
-    for i, row in enumerate(rows):
-        if row["similarity"] >= SIMILAR:
-            break
-        for j in range(i + 1, len(rows)):
-            if rows[j]["similarity"] - row["similarity"] > 1 - SIMILAR + 1e-9:
-                break
-            if group[i] != group[j] and similarity(bags[i], bags[j]) >= SIMILAR:
-                links.append((row["node"], rows[j]["node"]))
-                old, new = group[i], group[j]
-                group = [new if g == old else g for g in group]
-    return pa.Table.from_arrays([pa.array([l[k] for l in links], pa.binary()) for k in (0, 1)],
-                                schema=_LINKS_ARROW)
+    copies = store(texts.select("node", "group", F.explode(F.arrow_udf(_copies, "array<bigint>")("text")).alias("shingle")),
+                   "near_duplicates")
+    # What occurs once sorts first and meets nothing.
+    often = copies.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = (copies.join(often, "shingle", "left").groupBy("node", "group")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"))
+               .withColumn("size", F.size("all")))
+    first = F.slice("all", 1, (F.col("size") - F.ceil(F.col("size") * SIMILAR - 1e-6) + 1).cast("int"))
+    rare = store(ordered.select("node", "group", "size", F.posexplode(first).alias("at", "s"))
+                 .select("node", "group", "size", "at", "s.*").where("n > 1"), "near_duplicates")
+    parts = F.ceil(F.col("n") / MEETING).cast("int")
+    left = rare.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).alias("l")
+    right = rare.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("r")
+    # At the first shingle they share, enough must be left in both.
+    left_over = F.least(F.col("l.size") - F.col("l.at"), F.col("r.size") - F.col("r.at"))
+    enough = left_over >= (F.col("l.size") + F.col("r.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
+    return (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") == F.col("r.part"))
+                      & (F.col("l.node") < F.col("r.node")) & (F.col("l.group") != F.col("r.group")) & enough)
+            .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b, similarity`` for pairs of nodes."""
+    return store(pairs.join(texts.select(F.col("node").alias("a"), "text"), "a")
+                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
+                 .select("a", "b", F.arrow_udf(_similarities, "double")("text", "other").alias("similarity")),
+                 "near_duplicates")
 
 
 def similar_links(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -138,26 +159,21 @@ def similar_links(texts: DataFrame, members: DataFrame) -> DataFrame:
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("lead")).select(
         "bucket", F.col("lead.node").alias("leader"))
     led = store(members.join(leaders, "bucket").where("node != leader"), "near_duplicates")
-    compared = store(
-        led.select("node", "leader").distinct().join(texts, "node")
-        .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("other")), "leader")
-        .select("node", "leader", F.arrow_udf(_similarities, "double")("text", "other").alias("similarity")),
-        "near_duplicates")
-    links = compared.where(F.col("similarity") >= SIMILAR).select(
-        F.col("node").alias("a"), F.col("leader").alias("b"))
-    judged = led.join(compared, ["node", "leader"])
+    compared = _compared(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), texts)
+    links = compared.where(F.col("similarity") >= SIMILAR).select("a", "b")
+    judged = led.join(compared.select(F.col("a").alias("node"), F.col("b").alias("leader"), "similarity"),
+                      ["node", "leader"])
     # Of a bucket with members unlike its leader, the rest matters as far as it can be similar to them.
     unlike = judged.where(F.col("similarity") < SIMILAR).groupBy("bucket").agg(
         F.max("similarity").alias("nearest"))
-    undecided = judged.join(unlike, "bucket").where(
-        F.col("similarity") <= F.col("nearest") + (1 - SIMILAR) + 1e-9)
-    # Bands often hold the same members; one bucket of each kind is enough.
-    kinds = (undecided.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
-        .where("n > 1").groupBy("n", "sum").agg(F.min("bucket").alias("bucket")).select("bucket"))
-    rest = (undecided.join(kinds, "bucket").select("bucket", "node", "similarity").join(texts, "node")
-            .groupBy("bucket").applyInArrow(_rest_of_bucket, "a binary, b binary"))
-    return links.union(rest)
+    undecided = store(judged.join(unlike, "bucket").where(
+        F.col("similarity") <= F.col("nearest") + (1 - SIMILAR) + 1e-9).select("node").distinct(), "near_duplicates")
+    if undecided.isEmpty():
+        return links
+    # Texts that the leaders connect already need no more links.
+    groups = undecided.join(connected(links), "node", "left").select("node", F.coalesce("root", "node").alias("group"))
+    rest = _compared(rare_pairs(groups.join(texts, "node")), texts)
+    return links.union(rest.where(F.col("similarity") >= SIMILAR).select("a", "b"))
 
 
 def connected(links: DataFrame) -> DataFrame:

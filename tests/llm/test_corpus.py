@@ -97,6 +97,20 @@ def test_near_duplicates(spark):
     assert sorted(r[0] for r in near_duplicates.keep_one_of_each(docs).collect()) == [2, 5, 6, 8, 9]
 
 
+def test_texts_of_one_template_meet_only_if_they_are_similar(spark):
+    # Made-up texts: all share 70% of their words, and each even one has a near copy.
+    shared, rows = words(210, 23), []
+    for i in range(0, 600, 2):
+        own = [f"own{i}x{j}" for j in range(90)]
+        rows += [(i, f"{shared} {' '.join(own)}")] + [(i + 1, f"{shared} {' '.join(own[:80])} end{i}")] * (i % 4 == 0)
+    texts = spark.createDataFrame([(str(i).encode(), i, t) for i, t in rows], "node binary, group int, text string")
+    found = near_duplicates.rare_pairs(texts).collect()
+    assert {frozenset((int(r["a"]), int(r["b"]))) for r in found} == {frozenset((i, i + 1)) for i in range(0, 600, 4)}
+    assert near_duplicates.rare_pairs(texts.withColumn("group", F.lit(1))).count() == 0
+    classes = near_duplicates.near_duplicate_classes(texts.select(F.col("group").alias("doc_id"), "text"))
+    assert {tuple(r) for r in classes.collect()} == {(i, i // 2 * 2) for i, _ in rows}
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
     ids = np.arange(1, 61, dtype=np.uint64)
