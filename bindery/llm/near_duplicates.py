@@ -121,23 +121,26 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
     """
     copies = store(texts.select("node", "group", F.explode(F.arrow_udf(_copies, "array<bigint>")("text")).alias("shingle")),
                    "near_duplicates")
-    # What occurs once sorts first and meets nothing.
-    often = copies.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # What occurs in one group only sorts first and meets nothing.
+    often = (copies.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+             .agg(F.sum("n").alias("n"), F.max_by("group", "n").alias("main"), F.count(F.lit(1)).alias("groups"))
+             .where("groups > 1").drop("groups"))
     ordered = (copies.join(often, "shingle", "left").groupBy("node", "group")
-               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"))
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle", "main"))).alias("all"))
                .withColumn("size", F.size("all")))
     first = F.slice("all", 1, (F.col("size") - F.ceil(F.col("size") * SIMILAR - 1e-6) + 1).cast("int"))
     rare = store(ordered.select("node", "group", "size", F.posexplode(first).alias("at", "s"))
                  .select("node", "group", "size", "at", "s.*").where("n > 1"), "near_duplicates")
     parts = F.ceil(F.col("n") / MEETING).cast("int")
     left = rare.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).alias("l")
-    right = rare.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("r")
+    # One text of each pair is outside the largest group, so that group is not copied to every part.
+    right = rare.where(F.col("group") != F.col("main")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("r")
     # At the first shingle they share, enough must be left in both.
     left_over = F.least(F.col("l.size") - F.col("l.at"), F.col("r.size") - F.col("r.at"))
     enough = left_over >= (F.col("l.size") + F.col("r.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
     return (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.part") == F.col("r.part"))
-                      & (F.col("l.node") < F.col("r.node")) & (F.col("l.group") != F.col("r.group")) & enough)
-            .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+                      & (F.col("l.group") != F.col("r.group")) & enough)
+            .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
