@@ -1,15 +1,14 @@
 """Removal of passages that a corpus repeats word for word.
 
-A passage repeats when a run of ``window`` words also starts somewhere else.  In the
-suffix tree of the corpus such runs are the internal nodes at depth ``window``: the sets
-of suffixes that agree on their first ``window`` words.  Deeper nodes cover no other words,
-so each subtree is only grown to that depth and kept as a sorted list of suffixes.
+A passage repeats when a run of ``window`` words also starts somewhere else.  Every run is
+hashed to a fingerprint of 64 bits, and equal fingerprints count as equal runs; the words
+themselves are not compared again.  Longer repeats are chains of such runs, so no suffix tree
+is needed to find all the words that they cover.
 
-The suffixes are split into memory-sized groups by the leading bits of a fingerprint of
-their first words; a larger corpus uses more bits.  Tasks send each group the distinct
+The fingerprints are split into memory-sized groups by their leading bits; a larger corpus uses more bits.  Tasks send each group the distinct
 fingerprints of a block of documents in sorted, compact form, so a passage that a third of
 all documents share reaches its group once per block.  Groups answer with the places of
-their shared nodes, and only those places travel back to the documents.
+their shared runs, and only those places travel back to the documents.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .common import content_key, pack, read_parquet, run_hashes, slices, unpack, word_hashes
 
-#: Bytes of text in one block of documents, and for each group of suffixes.
+#: Bytes of text in one block of documents, and for each group of fingerprints.
 BLOCK_BYTES = 16 << 20
 GROUP_BYTES = 8 << 20
 
@@ -50,7 +49,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[byt
         yield b"".join(keys), texts
 
 
-def _suffixes(window: int, groups: int):
+def _run_fingerprints(window: int, groups: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         bounds = np.array([(i << 64) // groups for i in range(1, groups)], np.uint64)
@@ -85,7 +84,7 @@ def _suffixes(window: int, groups: int):
 
 
 def _shared_nodes(group: pa.Table) -> pa.Table:
-    """Keep, of each block's suffixes in a group, those that another block also has."""
+    """Keep, of each block's fingerprints in a group, those that another block also has."""
     rows = group.to_pylist()
     out = [r for r in rows if r["keys"] is not None]
     rows = [r for r in rows if r["keys"] is None]
@@ -144,7 +143,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, text_column: str = "text")
     size = docs.select(F.sum(F.octet_length(text_column))).first()[0] or 0
     groups = max(16, -(-size // GROUP_BYTES))
     sent = docs.select(content_key(text_column).alias("content_key"), F.col(text_column).alias("text")
-                       ).mapInArrow(_suffixes(window, groups), _PARTS)
+                       ).mapInArrow(_run_fingerprints(window, groups), _PARTS)
     nodes = sent.groupBy("group_id").applyInArrow(_shared_nodes, _PARTS)
     spans = nodes.groupBy("block").applyInArrow(_document_spans(window), "content_key binary, spans array<int>")
     return spans.dropDuplicates(["content_key"])
