@@ -5,7 +5,8 @@ hashed to a fingerprint of 64 bits, and equal fingerprints count as equal runs;
 themselves are not compared again.  Longer repeats are chains of such runs, so no suffix tree
 is needed to find all the words that they cover.
 
-The fingerprints are split into memory-sized groups by their leading bits; a larger corpus uses more bits.  Tasks send each group the distinct
+The fingerprints are split into memory-sized groups by their leading bits; a larger corpus
+uses more bits.  Tasks send each group the distinct
 fingerprints of a block of documents in sorted, compact form, so a passage that a third of
 all documents share reaches its group once per block.  Groups answer with the places of
 their shared runs, and only those places travel back to the documents.
