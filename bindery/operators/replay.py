@@ -48,7 +48,12 @@ DEFAULT_BLOCK_MICROS = MICROS_PER_HOUR
 
 
 def prepare_commands(commands: DataFrame, books: DataFrame) -> DataFrame:
-    """Deduplicate the log and decide, per command, its refusal and its line effect.
+    """Drop redelivered copies and judge the rest (see ``judge_commands``)."""
+    return judge_commands(distinct_by_seq(commands), books)
+
+
+def judge_commands(commands: DataFrame, books: DataFrame) -> DataFrame:
+    """Decide, per command, its refusal and its line effect.
 
     Adds ``op``, ``amount``, ``in_catalog``, ``reason`` (a refusal known without
     replaying: unauthenticated, unknown_book or bad_quantity) and ``kind``: ``add``,
@@ -56,7 +61,7 @@ def prepare_commands(commands: DataFrame, books: DataFrame) -> DataFrame:
     NULL for commands that change nothing (views, refusals, updates and removes without
     a book).
     """
-    cmds = with_quantity_change(with_catalog_flag(distinct_by_seq(commands), books))
+    cmds = with_quantity_change(with_catalog_flag(commands, books))
     action, book = F.col("action"), F.col("book_id")
     reason = (F.when(F.col("user_id").isNull(), F.lit(UNAUTHENTICATED))
                .when((action == "add") & ~F.col("in_catalog"), F.lit(UNKNOWN_BOOK))

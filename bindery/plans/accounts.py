@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc
-from ..session import checkpoint_root
+from ..operators import similar
+from ..session import checkpoint_root, cut_lineage
 from ..sources.tables import content_version, read_table
 from ..sources.versioned import VersionedStore, now_ordinal
 
@@ -103,3 +104,29 @@ def shared_sessions(spark: SparkSession, base: str) -> DataFrame:
 def account_link_components(spark: SparkSession, base: str) -> DataFrame:
     """Users clustered through shared sessions."""
     return acc.link_components(attributed_events(spark, base))
+
+
+def similar_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of accounts whose emails are one typing error apart."""
+    return similar.similar_emails(read_table(spark, base, "users"))
+
+
+def merge_accounts(spark: SparkSession, base: str, state_root: str | None = None) -> DataFrame:
+    """Accounts that share an email with an older one, merged into it.
+
+    The merged users, carts and lines are written together as one marked version, after a check
+    that no email is shared any more and no cart belongs to an account that is gone.
+    """
+    store = VersionedStore(spark, state_root or f"{checkpoint_root(spark)}/bindery/merged_accounts")
+    users, carts, cart_items = (read_table(spark, base, name) for name in ("users", "carts", "cart_items"))
+    merges = cut_lineage(similar.accounts_to_merge(users))
+
+    def check(folder: str) -> None:
+        left = similar.accounts_to_merge(store.read(folder, "users", users.schema))
+        astray = store.read(folder, "carts", carts.schema).join(merges, "user_id", "left_semi")
+        if not (left.isEmpty() and astray.isEmpty()):
+            raise ValueError(f"accounts in {folder} still share an email, or own a cart although they are gone")
+    version = content_version([users, carts, cart_items])
+    if store.find(version) is None:
+        store.commit(version, now_ordinal(), similar.merge_accounts(merges, users, carts, cart_items), check=check)
+    return similar.merged_summary(merges, carts, cart_items)

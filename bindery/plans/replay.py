@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ..functions.money import zero, line_value
 from ..functions.time import utc_day
+from ..operators import changes, outcomes
 from ..operators import commands as ops
 from ..operators import replay as rp
 from ..schemas import MONEY, MONEY_SUM
-from ..session import checkpoint_root
+from ..session import checkpoint_root, cut_lineage, job_folder
 from ..sources.tables import content_version, read_table
 from ..sources.versioned import VersionedStore, now_ordinal
 
@@ -203,3 +204,32 @@ def user_cart_activity(spark: SparkSession, base: str) -> DataFrame:
                     (F.col("_refused_early") + F.coalesce("_refused_pays", F.lit(0))).alias("refused"),
                     "adds", F.coalesce("payments", F.lit(0)).alias("payments"),
                     "first_ts", "last_ts"))
+
+
+def time_to_payment(spark: SparkSession, base: str) -> DataFrame:
+    """The estimated share of baskets still unpaid after each day."""
+    result = replay_log(spark, base)
+    log_end = read_table(spark, base, "cart_commands").agg(F.max("ts")).first()[0]
+    return outcomes.time_to_payment(result.commands.where("kind = 'add'"), result.payments, log_end)
+
+
+def cart_table_changes(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """What the replayed log changes in the stored carts and lines, written to a table.
+
+    The written rows are applied to the old state, and the job fails if that does not give the
+    new one.  ``folder`` must not exist yet; by default a new one below the checkpoint folder is used.
+    """
+    folder = folder or job_folder(spark, "cart_table_changes")
+    old_heads = ops.cart_heads(read_table(spark, base, "carts"))
+    old_lines = ops.start_lines(old_heads, read_table(spark, base, "cart_items")).drop("cart_id")
+    result = replay_log(spark, base)
+    heads, lines = cut_lineage(result.heads), cut_lineage(result.lines)
+    result.release()
+    found = changes.cart_table_changes(old_heads, old_lines, heads, lines)
+    found.write.parquet(folder)
+    written = spark.read.schema(found.schema).parquet(folder)
+    for applied, wanted in zip(changes.apply_changes(old_heads, old_lines, written), (heads, lines)):
+        wanted = wanted.select(*applied.columns)
+        if not (applied.exceptAll(wanted).isEmpty() and wanted.exceptAll(applied).isEmpty()):
+            raise ValueError(f"the changes in {folder} do not lead from the old carts to the new ones")
+    return written

@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from bindery import schemas
 from bindery.operators import commands as ops
 from bindery.functions.time import utc_hour_start
@@ -16,42 +19,47 @@ from .conftest import as_rows
 from .test_replay import BOOKS, CARTS, ITEMS, outcome, small_shop
 
 
-def test_cart_stream_equals_replay_across_restart(spark):
+def link_files(spark, order, schema, work, size):
+    """Store rows as files of ``size`` rows each; returns the files, in order."""
+    for part, start in enumerate(range(0, len(order), size)):
+        spark.createDataFrame(order[start:start + size], schema).coalesce(1).write.parquet(f"{work}/in/batch-{part:03d}")
+    return sorted(os.path.join(d, f) for d, _, fs in os.walk(f"{work}/in") for f in fs if f.endswith(".parquet"))
+
+
+@pytest.mark.parametrize("lateness", [dt.timedelta(hours=7), dt.timedelta(minutes=90)])
+def test_cart_stream_equals_replay_across_restarts(spark, lateness):
     books, carts, items, cmds = small_shop(spark, minutes=90)
     # Deliver in stored order with some rows late and one copy in a later file.
     rows = sorted(cmds.collect(), key=lambda r: r.seq)
-    order = rows[:5] + rows[6:9] + [rows[5]] + rows[9:] + [rows[2]]
+    order = rows[:5] + rows[6:7] + [rows[5]] + rows[7:] + [rows[-2]]
     work = tempfile.mkdtemp(prefix="stream-test-")
-    incoming = os.path.join(work, "in")
-    chunks = [order[i:i + 4] for i in range(0, len(order), 4)]
-    job = CartStateStream(spark, books, carts, items, os.path.join(work, "state"),
-                          lateness=dt.timedelta(hours=7), block_micros=600_000_000)
-    for part, chunk in enumerate(chunks):
-        spark.createDataFrame(chunk, schemas.CART_COMMANDS).coalesce(1).write.parquet(
-            os.path.join(incoming, f"batch-{part}"))
-    # The stream reads a flat folder of files: link each written file into it.
+    files = link_files(spark, order, schemas.CART_COMMANDS, work, 4)
     flat = os.path.join(work, "flat")
     os.makedirs(flat)
-    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(incoming) for f in fs
-                   if f.endswith(".parquet"))
-    half = len(files) // 2
-    for group in (files[:half], files[half:]):
-        for path in group:
-            os.link(path, os.path.join(flat, f"{len(os.listdir(flat)):04d}.parquet"))
-        job.run(flat, os.path.join(work, "checkpoint"), files_per_batch=1)
-    streamed = outcome(job.current())
     heads = ops.cart_heads(carts)
     lines = ops.start_lines(heads, items).drop("cart_id")
-    batch = outcome(rp.replay(heads, lines, cmds, books, carts.agg({"cart_id": "max"}).first()[0],
-                              600_000_000))
-    assert streamed["lines"] == batch["lines"]
-    assert streamed["heads"] == batch["heads"]
-    assert {r.seq: r.reason for r in job.rejects().collect()} == batch["rejects"]
+    top = carts.agg({"cart_id": "max"}).first()[0]
+    for stop in (1, len(files) // 2, len(files)):
+        for path in files[len(os.listdir(flat)):stop]:
+            os.link(path, os.path.join(flat, f"{len(os.listdir(flat)):04d}.parquet"))
+        job = CartStateStream(spark, books, carts, items, os.path.join(work, "state"), lateness)
+        job.run(flat, files_per_batch=1)
+        streamed = job.current()
+        read = spark.createDataFrame(order[:4 * stop], schemas.CART_COMMANDS)
+        batch = outcome(rp.replay(heads, lines, read, books, F.lit(top), 600_000_000))
+        assert {(r.user_id, r.book_id): r.quantity for r in streamed.lines.collect()} == batch["lines"]
+        assert {r.user_id: (r.cart_id, r.total_amount) for r in streamed.heads.collect()} == batch["heads"]
+        assert {r.seq: r.reason for r in streamed.rejects.collect()} == batch["rejects"]
+        assert {r.seq for r in streamed.payments.collect()} == {b[0] for b in batch["baskets"]}
 
 
 def deliver_in_two_runs(spark, data_dir, table, folder, run):
-    """Store a log as several files, run on the first half of them, then on all."""
+    """Store a sample log as several files, run on the first half of them, then on all."""
     log = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet")).orderBy("ts", "seq").collect()
+    return deliver_log(spark, log, table, folder, run)
+
+
+def deliver_log(spark, log, table, folder, run):
     step = len(log) // 4 + 1
     target = os.path.join(folder, f"{table}.parquet")
     for part in range(4):
