@@ -44,10 +44,14 @@ _MARKS = set("ad ads advert adverts advertisement banner sponsor sponsored promo
              "comments respond disqus notice notices cookie cookies consent popup modal newsletter "
              "subscribe share sharing social related recommended login signup search contentinfo "
              "complementary".split())
+# Words that may stand beside a mark.  With any other word, as in entry-header or has-sidebar, a name marks nothing.
+_BESIDE = set("site top bottom left right main primary secondary global area bar box block button buttons container form "
+              "icons inner item items links list posts articles slot thread unit widgets wrap wrapper".split())
 # Readers may write more than the author, so the size of their part says nothing.
 _READERS = set("comment comments respond disqus".split())
-# Names with these words tell how a page is laid out, not what an element is: has-sidebar, comments-open.
-_LAYOUT = set("with without has have no is open opened closed on off enabled disabled free layout".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# What is nested deeper counts as part of the element at this depth.
+_DEEPEST = 64
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"},
                       "th": {"td", "th"}, "option": {"option"}}
 
@@ -56,8 +60,8 @@ def _marks(*names: str | None) -> set[str]:
     """The words in class names, ids and roles that mark an element as no part of an article."""
     found: set[str] = set()
     for name in " ".join(n or "" for n in names).lower().split():
-        words = set(re.findall("[a-z]+", name))
-        if words.isdisjoint(_LAYOUT):
+        words = set(re.findall("[a-z][a-z]+", name))
+        if words <= _MARKS | _BESIDE:
             found |= words & _MARKS
     return found
 
@@ -71,7 +75,10 @@ class _Page(HTMLParser):
     def __init__(self, html: str, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.kept, self.marked = kept, 0
-        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path so far, never text, marked elements
+        # Tag, path so far, whether it is never text, marked elements, whether it is in a link.
+        self.open: list[tuple[str, str, bool, tuple[int, ...], bool]] = []
+        self.count: Counter[str] = Counter()  # open elements by tag
+        self.title = 0  # how many elements are open up to an article's own header, if that is open
         self.around: tuple[int, ...] | None = None  # the marked elements around the first article
         self.sizes: dict[int, int] = defaultdict(int)  # characters in each marked element, and in the page as 0
         self.readers: set[int] = set()
@@ -82,6 +89,14 @@ class _Page(HTMLParser):
         self.close()
         self.end_block()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = self.rawdata.find("-->", i + 2)
+        return len(self.rawdata) if end < 0 else end + 3  # without an end, it takes the rest of the page
+
+    def parse_html_declaration(self, i: int) -> int:
+        end = self.rawdata.find(">", i)  # browsers skip whatever else begins with <! up to here
+        return len(self.rawdata) if end < 0 else end + 1
+
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
@@ -90,9 +105,14 @@ class _Page(HTMLParser):
 
     def pop_to(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, looking no further than ``within``."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
+                self.count.subtract(element[0] for element in self.open[i:])
                 del self.open[i:]
+                if i < self.title:
+                    self.title = 0
                 return
             if self.open[i][0] in within:
                 return
@@ -107,22 +127,33 @@ class _Page(HTMLParser):
                 self.pop_to(_CLOSED_BY_SIBLING[tag], {"ul", "ol", "dl", "table"})
         if tag in _VOID:
             return
-        path, never, marked = self.open[-1][1:] if self.open else ("", False, ())
-        found = dict(attrs)
+        path, never, marked, linked = self.open[-1][1:] if self.open else ("", False, (), False)
+        around, found = (never, marked, linked), dict(attrs)
         names = (found.get("class") or "").lower()
-        if tag in _CONTAINERS:
+        if tag in _CONTAINERS and path.count("/") < _DEEPEST:
             path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "#", names).split())])
-        never = never or tag in _NEVER or "hidden" in found
-        marks = _marks(names, found.get("id"), found.get("role"))
+        if tag == "header" and self.count["article"] and not never:
+            self.title = len(self.open) + 1
+        if tag in _HEADINGS:
+            # A heading belongs to the text around it, and the title in an article's header to the article.
+            never = never and self.title != len(self.open) or "hidden" in found
+            marks = set()
+        else:
+            never = never or tag in _NEVER or "hidden" in found
+            marks = _marks(names, found.get("id"), found.get("role"))
+        linked = linked or tag == "a"
         if tag in ("main", "article"):
             if self.around is None and not marks and not never and self.readers.isdisjoint(marked):
                 self.around = marked
-        elif marks and tag not in ("html", "body"):
+        elif marks and tag not in ("html", "body") and len(marked) < _DEEPEST:
             self.marked += 1
             marked += (self.marked,)
             if not marks.isdisjoint(_READERS):
                 self.readers.add(self.marked)
-        self.open.append((tag, path, never, marked))
+        # Elements that change nothing need no place, unless the end of one could be taken for another's.
+        if tag in _BLOCKS or around != (never, marked, linked) or self.count[tag]:
+            self.open.append((tag, path, never, marked, linked))
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -133,10 +164,9 @@ class _Page(HTMLParser):
         self.pop_to({tag}, _CONTAINERS - {tag} if tag not in _CONTAINERS else set())
 
     def handle_data(self, data: str) -> None:
-        never, marked = self.open[-1][2:] if self.open else (False, ())
+        never, marked, linked = self.open[-1][2:] if self.open else (False, (), False)
         if never:
             return
-        linked = any(element[0] == "a" for element in self.open)
         if not linked:
             for number in (0, *marked):
                 self.sizes[number] += len(data.strip())
@@ -162,10 +192,13 @@ def _blocks(html: str) -> list[tuple[str, str, int]]:
 
 def container_shares(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     """The share of a page's prose (text outside links) below each container path."""
-    shares: dict[str, float] = defaultdict(float)
+    held: dict[str, int] = defaultdict(int)
     for path, text, linked in blocks:
+        held[path] += max(0, len(text) - linked)
+    shares: dict[str, float] = defaultdict(float)
+    for path, prose in held.items():
         for place in _places(path):
-            shares[place] += max(0, len(text) - linked)
+            shares[place] += prose
     total = shares.get("", 0)
     return {path: prose / total for path, prose in shares.items()} if total else {}
 

@@ -237,9 +237,11 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """The rows of ``docs`` without near-duplicates: of each class the smallest id stays."""
     first = (_classed(docs, id_column, text_column).groupBy("root")
              .agg(F.min(F.struct("id", "node")).alias("first")).select("first.*"))
-    keyed = docs.withColumn("_node", F.substring(content_key(text_column), 1, 16))
-    same = (keyed["_node"] == first["node"]) & keyed[id_column].eqNullSafe(first["id"])
-    return keyed.join(first, same, "left_semi").dropDuplicates([id_column, "_node"]).drop("_node")
+    # Whole rows are one column, so that no other can clash.
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("own"),
+                       F.substring(content_key(text_column), 1, 16).alias("content"))
+    same = (F.col("content") == F.col("node")) & F.col("own").eqNullSafe(F.col("id"))
+    return rows.join(first, same, "left_semi").dropDuplicates(["own", "content"]).select("doc.*")
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
