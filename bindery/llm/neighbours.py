@@ -41,7 +41,8 @@ def _rotate(x: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def _bucket_lists(probes: int):
+def _bucket_lists(probes: int | None, tables: int = TABLES):
+    """Numbers of the buckets that a vector is in or near to; of all buckets, if ``probes`` is None."""
     def hash_vectors(vectors: pa.Array) -> pa.Array:
         rows = [np.asarray(v, np.float64) for v in vectors.to_pylist()]
         found: list = [None] * len(rows)
@@ -50,7 +51,7 @@ def _bucket_lists(probes: int):
             x = np.stack([rows[i] for i in here])
             x /= np.abs(x).max(axis=1, keepdims=True)
             lists = []
-            for table in range(TABLES):
+            for table in range(tables):
                 y = _rotate(x, table)
                 axes = np.concatenate([y, -y], axis=1)
                 near = np.argsort(-axes, axis=1, kind="stable")[:, :probes]
@@ -97,7 +98,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, id_colum
     Scores are cosines in double precision; ties go to the smaller id.  Vectors without a
     direction (see ``usable``) and rows without id take no part; of rows with equal id and
     vector one counts.  Equal vectors are hashed and compared once: only their ``k + 1``
-    smallest ids can be among the nearest.
+    smallest ids can be among the nearest.  A query whose buckets hold too few vectors is
+    compared with all of them, so no list is shorter than it must be.
     """
     rows = (vectors.where(F.col(id_column).isNotNull() & usable(vector_column))
             .select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"),
@@ -107,16 +109,24 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, id_colum
                    .groupBy("vector").agg(F.min("id").alias("point"), F.collect_list("id").alias("ids")), "neighbours")
     asked = store(rows.where("asks").select("id", "vector").join(points, "vector").select("id", "point"), "neighbours")
     parts = -(-points.count() // SLICE_ROWS) or 1
-    held = (points.select("point", "vector", F.explode(_bucket_lists(1)("vector")).alias("bucket"))
-            .withColumn("part", F.pmod(F.xxhash64("point"), F.lit(parts))))
-    probes = (points.join(asked.select("point").distinct(), "point", "left_semi")
-              .select(F.col("point").alias("query"), F.col("vector").alias("sought"),
-                      F.explode(_bucket_lists(PROBES)("vector")).alias("bucket"))
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumn(
-                  "part", F.col("part").cast("bigint")))
-    met = (probes.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part"))
-           .applyInArrow(_compare(k + 1), "query bigint, point bigint, score double"))
-    near = met.groupBy("query", "point").agg(F.max("score").alias("score"))
+
+    def meet(sought: DataFrame, probes: int | None, tables: int) -> DataFrame:
+        held = (points.select("point", "vector", F.explode(_bucket_lists(1, tables)("vector")).alias("bucket"))
+                .withColumn("part", F.pmod(F.xxhash64("point"), F.lit(parts))))
+        asking = (points.join(sought, "point", "left_semi")
+                  .select(F.col("point").alias("query"), F.col("vector").alias("sought"),
+                          F.explode(_bucket_lists(probes, tables)("vector")).alias("bucket"))
+                  .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumn(
+                      "part", F.col("part").cast("bigint")))
+        return (asking.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part"))
+                .applyInArrow(_compare(k + 1), "query bigint, point bigint, score double")
+                .groupBy("query", "point").agg(F.max("score").alias("score")))
+    sought = asked.select("point").distinct()
+    near = store(meet(sought, PROBES, TABLES), "neighbours")
+    full = near.groupBy("query").count().where(F.col("count") > k).select(F.col("query").alias("point"))
+    short = store(sought.join(full, "point", "left_anti"), "neighbours")
+    if not short.isEmpty():
+        near = near.join(short, near["query"] == short["point"], "left_anti").unionByName(meet(short, None, 1))
     best = near.withColumn("n", F.row_number().over(
         Window.partitionBy("query").orderBy(F.desc("score"), "point"))).where(F.col("n") <= k + 1)
     answers = (best.join(points.select("point", "ids"), "point")

@@ -158,6 +158,16 @@ def test_language_model_counts_and_beats_single_words(spark, docs):
     assert sum(r["score"] for r in scored) > sum(r["base_score"] for r in scored)
 
 
+def test_small_tables_give_all_neighbours(spark):
+    import numpy as np
+    x = np.random.default_rng(8).normal(size=(10, 24))
+    x[9] = -x[0]
+    for size in (2, 4, 10):
+        rows = [(i, v.tolist()) for i, v in enumerate([x[0], x[9], *x[1:9]][:size])]
+        got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.lit(True))
+        assert Counter(r["query_id"] for r in got.collect()) == {i: min(5, size - 1) for i in range(size)}
+
+
 def test_neighbours_match_brute_force(spark):
     import numpy as np
     x = np.random.default_rng(1).normal(size=(400, 24))
