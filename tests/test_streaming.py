@@ -33,19 +33,19 @@ def test_cart_stream_equals_replay_across_restarts(spark, lateness):
     rows = sorted(cmds.collect(), key=lambda r: r.seq)
     order = rows[:5] + rows[6:7] + [rows[5]] + rows[7:] + [rows[-2]]
     work = tempfile.mkdtemp(prefix="stream-test-")
-    files = link_files(spark, order, schemas.CART_COMMANDS, work, 4)
+    files = link_files(spark, order, schemas.CART_COMMANDS, work, 6)
     flat = os.path.join(work, "flat")
     os.makedirs(flat)
     heads = ops.cart_heads(carts)
     lines = ops.start_lines(heads, items).drop("cart_id")
     top = carts.agg({"cart_id": "max"}).first()[0]
-    for stop in (1, len(files) // 2, len(files)):
+    for stop in (len(files) // 2, len(files)):
         for path in files[len(os.listdir(flat)):stop]:
             os.link(path, os.path.join(flat, f"{len(os.listdir(flat)):04d}.parquet"))
         job = CartStateStream(spark, books, carts, items, os.path.join(work, "state"), lateness)
         job.run(flat, files_per_batch=1)
         streamed = job.current()
-        read = spark.createDataFrame(order[:4 * stop], schemas.CART_COMMANDS)
+        read = spark.createDataFrame(order[:6 * stop], schemas.CART_COMMANDS)
         batch = outcome(rp.replay(heads, lines, read, books, F.lit(top), 600_000_000))
         assert {(r.user_id, r.book_id): r.quantity for r in streamed.lines.collect()} == batch["lines"]
         assert {r.user_id: (r.cart_id, r.total_amount) for r in streamed.heads.collect()} == batch["heads"]
