@@ -142,3 +142,19 @@ def test_shared_sums_save_additions_and_stay_exact():
     cells = np.vstack([weights, np.zeros((sums.parts - 300, 8), np.int64)])
     assert (sums.add_up(cells) == [weights[q].sum(0) for q in queries]).all()
     assert sums.additions() < 0.7 * sum(len(q) - 1 for q in queries)
+
+
+def test_larger_tables_compare_a_smaller_share(spark):
+    from bindery.llm import neighbours
+    shares = []
+    for n in (400, 6000):
+        x = np.random.default_rng(3).normal(size=(n, 16)) + np.repeat(np.random.default_rng(4).normal(size=(n // 20, 16)), 20, 0)
+        points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point bigint, vector array<double>")
+        probes = neighbours.probes_needed(points, points.where("point % 50 = 0").select("point"), n, 5)
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        axes, met = neighbours._axes(16, n), np.zeros((len(x[::50]), n), bool)
+        for table in range(neighbours.TABLES):
+            near = neighbours._buckets(x[::50], table, axes, min(probes, int(np.prod(axes))))
+            met |= (near[:, :, None] == neighbours._buckets(x, table, axes, 1).ravel()).any(axis=1)
+        shares.append(met.mean())
+    assert shares[1] < 0.7 * shares[0]
