@@ -14,8 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Size shuffle partitions by bytes rather than keeping one per core.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Small shuffles use all cores; only those beyond 64 MB a core are sized by bytes.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
