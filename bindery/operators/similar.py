@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ordered import number_rows
@@ -30,7 +30,9 @@ def similar_emails(users: DataFrame) -> DataFrame:
     """
     accounts = users.where("email is not null").select("user_id", F.lower("email").alias("email_key"))
     forms = accounts.select("email_key").distinct().withColumn("form", F.explode(_shortened(F.col("email_key"))))
-    pairs = (forms.join(forms.withColumnRenamed("email_key", "other_email_key"), "form")
+    shared = forms.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("form"))).where("_n > 1").drop("_n")
+    # Merged: Spark takes the forms for as small as the emails and would send all of them to every task.
+    pairs = (shared.join(shared.withColumnRenamed("email_key", "other_email_key").hint("merge"), "form")
              .where((F.col("email_key") < F.col("other_email_key"))
                     & _one_error_apart(F.col("email_key"), F.col("other_email_key")))
              .select("email_key", "other_email_key").distinct())

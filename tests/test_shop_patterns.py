@@ -117,6 +117,14 @@ def test_similar_emails_equal_comparing_all_pairs(spark):
     assert as_rows(got.collect()) == as_rows(expected)
 
 
+def test_shortened_emails_are_never_sent_whole_to_every_task(spark, capsys):
+    # There are about as many shortened emails as characters, so they outgrow any one machine first.
+    users = spark.range(50).selectExpr("id as user_id", "concat('reader', id, '@x.test') as email")
+    similar.similar_emails(users).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [form#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_merged_accounts_keep_all_units(spark, tmp_path):
     tables = {
         "users": [(1, "a", "Ann@x", "c", None), (2, "b", "ann@X", "c", None), (3, "c", " ", "c", None), (4, "d", " ", "c", None),
