@@ -139,6 +139,22 @@ def test_line_history_matches_model(spark):
     assert got == model["history"]
 
 
+def test_running_values_of_a_key_across_blocks(spark):
+    from bindery.operators.ordered import scan_last
+    rows = [(k, seq, None if seq % 5 == 0 else seq * (1 + (k or 0))) for k in (1, 2, None) for seq in range(40)]
+    frame = spark.createDataFrame(rows, "k int, seq int, n int").withColumn("_block", F.floor(F.col("seq") / 7))
+    got = scan_last(frame, ["k"], "seq", "_block", {"before": F.col("n")}, inclusive=False, sums={"total": F.col("n")})
+    expected = set()
+    for key in (1, 2, None):
+        before, total = None, 0
+        for k, seq, n in rows:
+            if k == key:
+                total += n or 0
+                expected.add((k, seq, before, total))
+                before = before if n is None else n
+    assert {(r.k, r.seq, r.before, r.total) for r in got.collect()} == expected
+
+
 def test_bought_together_matches_brute_force(spark):
     from itertools import combinations
 
