@@ -1,179 +1,32 @@
 """Keeping the cart tables current from a stream of cart commands.
 
-Each user's cart is keyed state of the stream: Spark stores it, saves it with every batch and
-restores it after a stop.  A cart serves its user's commands in the order of ``seq``.  Commands
-that an earlier one may still overtake wait in the state, but the result already shows the cart
-as if they were served, so it always covers everything read so far.
+Every micro-batch is replayed like a whole log (``operators.replay``): in blocks of time, so that
+the commands of one very busy account are served by many tasks.  Carts, lines, refusals and
+payments are stored as one marked version per batch; a batch whose version is marked already is
+skipped after a restart.
 
-The stream appends what changes to a table.  Its log of finished batches marks each batch as
-complete, and a batch that is marked already is not written again after a restart.
+Commands that an earlier one may still overtake wait in the version, but the result already shows
+the carts as if they were served, so it always covers everything read so far.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from .. import schemas
 from ..operators import commands as ops
-from ..operators.ordered import number_rows
-from ..operators.replay import judge_commands
-from ..schemas import MONEY
-from .common import log_stream
+from ..operators import replay as rp
+from ..sources.versioned import VersionedStore
+from .common import all_versions, batch_version, hold_back, log_stream, run_stream
 
 # Cart commands arrive at most this much (in ts) after the newest command seen.
 CART_LATENESS = dt.timedelta(hours=7)
-# Refused commands without a user need no cart; they are spread over so many keys.
-ANONYMOUS_KEYS = 4096
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_LINES = "array<struct<book_id: bigint, quantity: bigint, listed: boolean>>"
-_CART = ("owned boolean, created_seq bigint, was_reset boolean, paid_seq bigint, paid_micros bigint, "
-         f"applied_seq bigint, turn bigint, timer bigint, lines {_LINES}")
-_COMMAND = "seq bigint, micros bigint, kind string, book_id bigint, amount bigint"
-
-#: Rows of the table of changes.  Each time a user's cart changes it gets a new ``turn``, and all
-#: of it is written again: one ``cart`` row and its ``line`` rows.  ``pay`` rows tell how a payment
-#: ended (``reason`` is NULL if it was accepted) and name the accepted payment before it.
-#: ``refused`` rows are the other refusals.
-CHANGES = ("kind string, user_id bigint, turn bigint, seq bigint, micros bigint, action string, reason string, "
-           "book_id bigint, quantity bigint, settled boolean, was_reset boolean, after_seq bigint, after_micros bigint")
-_NAMES = [part.split()[0] for part in CHANGES.split(", ")]
-
-
-def _change(kind: str, user: int | None, **values) -> Row:
-    return Row(*_NAMES)(*[{"kind": kind, "user_id": user, **values}.get(name) for name in _NAMES])
-
-
-@dataclass
-class Cart:
-    """One user's cart; ``lines`` maps a book to its quantity and whether the shop sells it."""
-
-    owned: bool = False
-    created_seq: int | None = None
-    was_reset: bool = False
-    paid_seq: int | None = None
-    paid_micros: int | None = None
-    applied_seq: int | None = None
-    turn: int = 0
-    timer: int | None = None
-    lines: dict[int | None, tuple[int | None, bool]] = field(default_factory=dict)
-
-    def serve(self, user: int, commands: list[tuple], settled: bool) -> Iterator[Row]:
-        """Serve commands in order; yields how each payment ended."""
-        for seq, micros, kind, book, amount in commands:
-            if not self.owned:
-                self.owned, self.created_seq = True, seq
-            if kind == "add":
-                self.lines[book] = (self.lines.get(book, (0, True))[0] or 0) + amount, True
-            elif kind == "set" and book in self.lines:
-                self.lines[book] = amount, self.lines[book][1]
-            elif kind == "del":
-                self.lines.pop(book, None)
-            elif kind in ("clear", "pay"):
-                served = kind == "clear" or any(listed for _, listed in self.lines.values())
-                if kind == "pay":
-                    yield _change("pay", user, turn=self.turn, seq=seq, micros=micros, action=kind, settled=settled,
-                                  reason=None if served else ops.EMPTY_CART, after_seq=self.paid_seq,
-                                  after_micros=self.paid_micros)
-                    if served:
-                        self.paid_seq, self.paid_micros = seq, micros
-                if served:
-                    self.lines, self.was_reset = {}, True
-
-
-class CartKeeper(StatefulProcessor):
-    """Holds a user's cart and the commands that wait to be served."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.cart = handle.getValueState("cart", _CART)
-        self.waiting = handle.getListState("waiting", _COMMAND)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        lines = zip(initialState["books"], initialState["quantities"], initialState["listed"])
-        self.cart.update((True, None, False, None, None, None, 0, None, list(lines)))
-
-    def _load(self) -> Cart:
-        held = self.cart.get()
-        if held is None:
-            return Cart()
-        *head, lines = held
-        return Cart(*head, {book: (quantity, listed) for book, quantity, listed in lines or []})
-
-    def _settle(self, user: int, cart: Cart, waiting: list[tuple], watermark: int) -> tuple[list[Row], list[tuple]]:
-        """Serve the commands that none can overtake any more, and store the cart and the rest."""
-        ready = [c for c in waiting if c[1] // 1000 < watermark]
-        rest = waiting[len(ready):]
-        payments = list(cart.serve(user, ready, True))
-        if ready:
-            cart.applied_seq = ready[-1][0]
-        # Wakes the cart when its oldest waiting command is ready.
-        timer = rest[0][1] // 1000 + 1 if rest else None
-        if timer != cart.timer:
-            if cart.timer is not None:
-                self.handle.deleteTimer(cart.timer)
-            if timer is not None:
-                self.handle.registerTimer(timer)
-            cart.timer = timer
-        self.cart.update((cart.owned, cart.created_seq, cart.was_reset, cart.paid_seq, cart.paid_micros,
-                          cart.applied_seq, cart.turn, cart.timer,
-                          [(book, *line) for book, line in cart.lines.items()]))
-        if rest:
-            self.waiting.put(rest)
-        else:
-            self.waiting.clear()
-        return payments, rest
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        user, found, new = key[0], [], {}
-        for row in rows:
-            if row["reason"] is not None:
-                found.append(_change("refused", user, seq=row["seq"], micros=row["micros"], action=row["action"],
-                                     reason=row["reason"]))
-            if row["reason"] in (None, ops.BAD_QUANTITY):
-                new[row["seq"]] = (row["seq"], row["micros"], row["kind"], row["book_id"], row["amount"])
-        if user is None or not new:
-            return iter(found)
-        cart = self._load()
-        new.update((c[0], tuple(c)) for c in self.waiting.get())
-        # Served commands are never overtaken, so what is not above them is a copy.
-        waiting = sorted(c for c in new.values() if cart.applied_seq is None or c[0] > cart.applied_seq)
-        cart.turn += 1
-        payments, rest = self._settle(user, cart, waiting, timerValues.getCurrentWatermarkInMs())
-        shown = replace(cart, lines=dict(cart.lines))
-        found += payments + list(shown.serve(user, rest, False))
-        found.append(_change("cart", user, turn=shown.turn, seq=shown.created_seq, was_reset=shown.was_reset))
-        found += [_change("line", user, turn=shown.turn, book_id=book, quantity=quantity)
-                  for book, (quantity, _) in shown.lines.items()]
-        return iter(found)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        cart = self._load()
-        cart.timer = None
-        waiting = sorted(tuple(c) for c in self.waiting.get())
-        return iter(self._settle(key[0], cart, waiting, timerValues.getCurrentWatermarkInMs())[0])
-
-    def close(self) -> None:
-        pass
-
-
-@contextmanager
-def _rocksdb(spark: SparkSession):
-    """Queries started inside keep their state in RocksDB, which keyed state of this kind needs."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, before)
+_META = "newest_micros bigint, applied_seq bigint, top_cart_id bigint"
 
 
 @dataclass
@@ -187,77 +40,80 @@ class CartTables:
 
 
 class CartStateStream:
-    """Carts, lines and refusals kept current from a cart command stream.
+    """Carts, lines, refusals and payments kept current from a cart command stream.
 
     The start state is the snapshot of ``carts`` and ``cart_items``; ``books`` is held fixed.
-    ``folder`` holds the table of changes and the stream's progress and state; a stream with
-    the same folder goes on where the last one stopped.
-
-    One task serves a user's commands, and holds those of the last hours (``lateness``) in
-    memory; ``files_per_batch`` bounds how many new ones come at a time.
+    ``folder`` holds the versions and the stream's progress; a stream with the same folder goes on
+    where the last one stopped.  Each version holds all carts and lines, so few large batches
+    write less than many small ones.
     """
 
     def __init__(self, spark: SparkSession, books: DataFrame, carts: DataFrame, cart_items: DataFrame,
-                 folder: str, lateness: dt.timedelta = CART_LATENESS):
+                 folder: str, lateness: dt.timedelta = CART_LATENESS,
+                 block_micros: int = rp.DEFAULT_BLOCK_MICROS):
         self.spark, self.books, self.carts, self.cart_items = spark, books, carts, cart_items
-        self.changes_path, self.checkpoint = f"{folder}/changes", f"{folder}/progress"
-        self.lateness = lateness
-
-    def _start(self) -> tuple[DataFrame, DataFrame]:
-        heads = ops.cart_heads(self.carts)
-        return heads, ops.start_lines(heads, self.cart_items).drop("cart_id")
-
-    def _start_carts(self) -> DataFrame:
-        heads, lines = self._start()
-        sold = lines.join(ops.catalog_ids(self.books), "book_id", "left")
-        listed = F.coalesce(F.col("_listed") & (F.col("book_id") > 0), F.lit(False))
-        held = sold.groupBy("user_id").agg(F.collect_list(F.struct("book_id", "quantity", listed.alias("listed"))).alias("lines"))
-        return (heads.select("user_id").join(held, "user_id", "left")
-                .withColumn("lines", F.coalesce("lines", F.array().cast(_LINES)))
-                .select("user_id", F.lit(0).cast("bigint").alias("spread"), F.col("lines.book_id").alias("books"),
-                        F.col("lines.quantity").alias("quantities"), F.col("lines.listed").alias("listed")))
-
-    def changes(self, commands: DataFrame) -> DataFrame:
-        """The stream of changes that a stream of commands makes."""
-        # A second more, because a command exactly at the bound would count as too late.
-        delay = f"{int(self.lateness.total_seconds()) + 1} seconds"
-        spread = F.when(F.col("user_id").isNull(), F.pmod("seq", F.lit(ANONYMOUS_KEYS))).otherwise(0)
-        judged = (judge_commands(commands.withWatermark("ts", delay), self.books)
-                  .select("user_id", spread.cast("bigint").alias("spread"), "ts", "seq", F.unix_micros("ts").alias("micros"),
-                          "action", "kind", "book_id", F.col("amount").cast("bigint").alias("amount"), "reason"))
-        return judged.groupBy("user_id", "spread").transformWithState(
-            CartKeeper(), CHANGES, "append", "eventTime", self._start_carts().groupBy("user_id", "spread"))
+        self.store, self.checkpoint = VersionedStore(spark, f"{folder}/state"), f"{folder}/progress"
+        self.lateness, self.block_micros = lateness, block_micros
+
+    def _load(self) -> tuple[DataFrame, DataFrame, DataFrame, tuple[int | None, int | None, int]]:
+        """Carts, lines and waiting commands of the newest version, and how far it got."""
+        latest = self.store.latest()
+        if latest is None:
+            heads = ops.cart_heads(self.carts)
+            top = self.carts.agg(F.max("cart_id")).first()[0] or 0
+            return (heads, ops.start_lines(heads, self.cart_items).drop("cart_id"),
+                    self.spark.createDataFrame([], schemas.CART_COMMANDS), (None, None, top))
+        heads, lines, waiting = (self.store.read(latest[1], name) for name in ("carts", "lines", "waiting"))
+        return heads, lines, waiting, tuple(self.store.read(latest[1], "meta").first())
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Serve one micro-batch; a batch whose version is already marked is skipped."""
+        version = batch_version(batch_id)
+        if self.store.find(version) is not None:
+            return
+        heads, lines, waiting, (newest, applied, top) = self._load()
+        # Stored first: the steps below read the batch several times.
+        folder = self.store.new_folder(version)
+        batch.select(*schemas.CART_COMMANDS.fieldNames()).write.parquet(f"{folder}/received")
+        received = self.store.read(folder, "received", schemas.CART_COMMANDS)
+        latest = received.agg(F.max(F.unix_micros("ts"))).first()[0]
+        newest = max((m for m in (newest, latest) if m is not None), default=None)
+        commands = waiting.unionByName(received)
+        if applied is not None:
+            # Served commands are never overtaken, so what is not above them is a copy.
+            commands = commands.where(F.col("seq") > applied)
+        ready, held = hold_back(commands, None if newest is None else F.timestamp_micros(F.lit(newest)), self.lateness)
+        result = rp.replay(heads, lines, ready, self.books, F.lit(top), self.block_micros)
+        carts = result.heads.persist()
+        served = ready.agg(F.max("seq")).first()[0]
+        meta = (newest, applied if served is None else served, carts.agg(F.max("cart_id")).first()[0] or top)
+        self.store.commit(version, batch_id, {
+            "carts": carts, "lines": result.lines, "rejects": result.rejects, "payments": result.payments,
+            "waiting": ops.distinct_by_seq(held), "meta": self.spark.createDataFrame([meta], _META)}, folder)
+        carts.unpersist()
+        result.release()
 
     def run(self, source: str, files_per_batch: int | None = None, once: bool = True):
         """Read the log files in ``source``: those present now, or with ``once=False`` for good."""
-        stream = self.changes(log_stream(self.spark, source, schemas.CART_COMMANDS, files_per_batch))
-        writer = (stream.writeStream.format("parquet").outputMode("append").option("path", self.changes_path)
-                  .option("checkpointLocation", self.checkpoint))
-        with _rocksdb(self.spark):
-            query = writer.trigger(availableNow=True).start() if once else writer.start()
-        if once:
-            query.awaitTermination()
-        return query
+        stream = log_stream(self.spark, source, schemas.CART_COMMANDS, files_per_batch)
+        return run_stream(stream, self._handle, self.checkpoint, once)
+
+    def settled(self) -> tuple[DataFrame | None, Column]:
+        """Accepted payments that no late command can undo, and the moment before which all are known."""
+        newest = self._load()[3][0]
+        return all_versions(self.store, "payments"), F.timestamp_micros(F.lit(newest)) - F.lit(self.lateness)
 
     def current(self) -> CartTables:
         """The tables as of everything read so far."""
-        changes = self.spark.read.schema(CHANGES).parquet(self.changes_path)
-        heads, start_lines = self._start()
-        newest = (changes.where("kind = 'cart'").groupBy("user_id")
-                  .agg(F.max("turn").alias("turn"), F.max_by("seq", "turn").alias("created_seq"),
-                       F.max_by("was_reset", "turn").alias("was_reset")))
-        lines = (changes.where("kind = 'line'").join(newest.select("user_id", "turn"), ["user_id", "turn"], "left_semi")
-                 .select("user_id", "book_id", "quantity")
-                 .unionByName(start_lines.join(newest, "user_id", "left_anti").select("user_id", "book_id", "quantity")))
-        total = F.when(F.col("was_reset"), F.lit(0)).otherwise(F.col("total_amount")).cast(MONEY)
-        kept = heads.join(newest, "user_id", "left").select("user_id", "cart_id", total.alias("total_amount"))
-        top = self.carts.select(F.coalesce(F.max("cart_id"), F.lit(0))).scalar()
-        created = number_rows(newest.where("created_seq is not null"), ["created_seq"], "_rank").select(
-            "user_id", (top + F.col("_rank")).alias("cart_id"), F.lit(0).cast(MONEY).alias("total_amount"))
-        # A payment that waits is judged anew in each turn; the newest judgement counts.
-        payments = (changes.where("kind = 'pay'").join(newest.select("user_id", F.col("turn").alias("_newest")), "user_id")
-                    .where("settled or turn = _newest"))
-        ended = (payments.unionByName(changes.where("kind = 'refused'"), allowMissingColumns=True)
-                 .select("seq", F.timestamp_micros("micros").alias("ts"), "user_id", "action", "reason").distinct())
-        return CartTables(lines, kept.unionByName(created), ended.where("reason is not null"),
-                          ended.where("reason is null").select("seq", "ts", "user_id"))
+        heads, lines, waiting, (_, _, top) = self._load()
+        # Only the carts of users with waiting commands can still change.
+        users = waiting.select("user_id").distinct()
+        result = rp.replay(heads.join(users, "user_id", "left_semi"), lines.join(users, "user_id", "left_semi"),
+                           waiting, self.books, F.lit(top), self.block_micros)
+
+        def so_far(table: str, newest: DataFrame) -> DataFrame:
+            done = all_versions(self.store, table)
+            return newest if done is None else done.unionByName(newest)
+        return CartTables(lines.join(users, "user_id", "left_anti").unionByName(result.lines),
+                          heads.join(users, "user_id", "left_anti").unionByName(result.heads),
+                          so_far("rejects", result.rejects), so_far("payments", result.payments))

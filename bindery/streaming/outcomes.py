@@ -8,64 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.time import time_block
 from ..operators.outcomes import WITHIN, cart_views, checkout_outcomes
-from .cart_state import CHANGES, CartStateStream
-from .common import log_stream
+from ..sources.versioned import VersionedStore
+from .cart_state import CartStateStream
+from .common import batch_version, log_stream, run_stream
 
-# Views meet payments within slots of ten minutes, so that a busy user is spread over tasks.
-SLOT_MICROS = 600_000_000
+_VIEWS = "seq bigint, ts timestamp, user_id bigint"
+_OUTCOMES = _VIEWS + ", pay_seq bigint, pay_ts timestamp"
 
-_OUTCOMES = "seq bigint, ts timestamp, user_id bigint, pay_seq bigint, pay_ts timestamp"
 
+class OutcomeStream:
+    """Outcomes of views, kept below ``folder`` next to the payments of ``carts``.
 
-def settled_payments(changes: DataFrame) -> DataFrame:
-    """Accepted payments that no late command can undo, each with the one before it."""
-    return changes.where("kind = 'pay' and settled and reason is null").select(
-        F.col("user_id").alias("payer"), F.col("seq").alias("pay_seq"), F.timestamp_micros("micros").alias("pay_ts"),
-        "after_seq", F.timestamp_micros("after_micros").alias("after_ts"))
-
-
-def outcomes_stream(commands: DataFrame, payments: DataFrame, lateness: dt.timedelta,
-                    within: dt.timedelta = WITHIN) -> DataFrame:
-    """Join a stream of views to a stream of payments.
-
-    A payment meets only the views since the payment before it, so a view has one match at
-    most.  Views without one are given once the watermark shows that none can follow.
+    Each micro-batch pairs the views whose outcome nothing can change any more and appends them to
+    the table of outcomes; the others wait for a later batch.  Views and payments meet in blocks of
+    time, so a busy user is spread over tasks.
     """
-    delay = f"{int(lateness.total_seconds()) + 1} seconds"
-    views = (cart_views(commands).withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
-             .withColumn("slot", time_block(F.col("ts"), SLOT_MICROS)))
-    first = F.greatest(F.col("pay_ts") - F.lit(within), F.col("after_ts"))
-    # Carts settle payments in order of time, batch by batch.
-    paid = payments.withWatermark("pay_ts", "1 second").withColumn("pay_slot", F.explode(F.sequence(
-        time_block(first, SLOT_MICROS), time_block(F.col("pay_ts"), SLOT_MICROS))))
-    follows = ((F.col("payer") == F.col("user_id")) & (F.col("pay_slot") == F.col("slot"))
-               & (F.col("pay_seq") > F.col("seq")) & (F.coalesce("after_seq", F.col("seq") - 1) < F.col("seq"))
-               & (F.col("pay_ts") >= F.col("ts")) & (F.col("pay_ts") <= F.col("ts") + F.lit(within)))
-    return views.join(paid, follows, "left").select("seq", "ts", "user_id", "pay_seq", "pay_ts")
 
-
-class OutcomeStream:
-    """Outcomes of views, kept below ``folder`` next to the payments of ``carts``."""
-
-    def __init__(self, carts: CartStateStream, folder: str):
+    def __init__(self, carts: CartStateStream, folder: str, within: dt.timedelta = WITHIN):
         self.spark: SparkSession = carts.spark
-        self.carts = carts
+        self.carts, self.within = carts, within
         self.output, self.checkpoint = f"{folder}/outcomes", f"{folder}/outcome_progress"
+        self.store = VersionedStore(self.spark, f"{folder}/waiting_views")
+
+    def _waiting(self) -> DataFrame:
+        latest = self.store.latest()
+        return self.store.read(latest[1], "waiting") if latest else self.spark.createDataFrame([], _VIEWS)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Pair the views of one micro-batch; a batch that is marked already is skipped."""
+        version = batch_version(batch_id)
+        if self.store.find(version) is not None:
+            return
+        folder = self.store.new_folder(version)
+        cart_views(batch).write.parquet(f"{folder}/received")
+        views = self._waiting().unionByName(self.store.read(folder, "received", _VIEWS))
+        payments, known = self.carts.settled()
+        final = F.col("ts") + F.lit(self.within) < known
+        first = views.agg(F.min("ts").alias("_first"))
+        near = payments.join(F.broadcast(first), F.col("ts") >= F.col("_first")).drop("_first")
+        # A batch that stops before its marker is paired again; ``so_far`` drops the copies.
+        checkout_outcomes(views.where(final), near, self.within).write.mode("append").parquet(self.output)
+        self.store.commit(version, batch_id, {"waiting": views.where(~final).distinct()}, folder)
 
     def run(self, source: str, files_per_batch: int | None = None) -> None:
         """Serve the commands in ``source``, then pair its views; returns when caught up."""
         self.carts.run(source, files_per_batch)
-        commands = log_stream(self.spark, source, schemas.CART_COMMANDS, files_per_batch)
-        changes = self.spark.readStream.schema(CHANGES).parquet(self.carts.changes_path)
-        query = (outcomes_stream(commands, settled_payments(changes), self.carts.lateness)
-                 .writeStream.format("parquet").outputMode("append").option("path", self.output)
-                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
-        query.awaitTermination()
-
-    def so_far(self, log: DataFrame) -> DataFrame:
-        """Outcomes that are final, and those of the other views in ``log``, the commands read so far."""
-        final = self.spark.read.schema(_OUTCOMES).parquet(self.output)
-        rest = cart_views(log).join(final, "seq", "left_anti")
-        return final.unionByName(checkout_outcomes(rest, self.carts.current().payments))
+        run_stream(log_stream(self.spark, source, schemas.CART_COMMANDS, files_per_batch), self._handle, self.checkpoint)
+
+    def so_far(self) -> DataFrame:
+        """Outcomes of all views read so far: final ones, and those of the views that still wait."""
+        waiting = checkout_outcomes(self._waiting(), self.carts.current().payments, self.within)
+        if self.store.latest() is None:
+            return waiting
+        return self.spark.read.schema(_OUTCOMES).parquet(self.output).distinct().unionByName(waiting)

@@ -53,6 +53,22 @@ def test_cart_stream_equals_replay_across_restarts(spark, lateness):
         assert {r.seq for r in streamed.payments.collect()} == {b[0] for b in batch["baskets"]}
 
 
+def test_marked_batch_of_a_busy_account_is_served_once(spark, tmp_path):
+    # Made up: one account that adds the same book every ten minutes for four days.
+    books, carts, items, _ = small_shop(spark)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(seq, start + dt.timedelta(minutes=10 * seq), 77, "add", 1, "2") for seq in range(600)],
+                                schemas.CART_COMMANDS)
+    log.coalesce(1).write.parquet(f"{tmp_path}/in")
+    job = CartStateStream(spark, books, carts, items, f"{tmp_path}/state")
+    job.run(f"{tmp_path}/in")
+    # The same files under lost progress come as the same batch, which is marked already.
+    job.checkpoint = f"{tmp_path}/new_progress"
+    job.run(f"{tmp_path}/in")
+    assert [(r.book_id, r.quantity) for r in job.current().lines.where("user_id = 77").collect()] == [(1, 1200)]
+    assert job.store.manifest().count() == 1
+
+
 def deliver_in_two_runs(spark, data_dir, table, folder, run):
     """Store a sample log as several files, run on the first half of them, then on all."""
     log = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet")).orderBy("ts", "seq").collect()
