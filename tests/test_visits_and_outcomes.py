@@ -10,6 +10,8 @@ from bindery.functions.time import MICROS_PER_HOUR
 from bindery.operators import outcomes, visits
 from bindery.plans import replay, requests, streams
 from bindery.sources.tables import read_table
+from bindery.streaming.cart_state import CartStateStream
+from bindery.streaming.outcomes import OutcomeStream
 
 from .conftest import as_rows
 from .test_replay import small_shop, table_rows
@@ -92,6 +94,20 @@ def test_outcomes_of_views_across_a_restart(spark, tmp_path):
     assert final.count() > 0.7 * len(expected) and final.where("pay_seq is not null").count() > 20
 
 
+def test_views_served_again_have_one_outcome(spark, tmp_path):
+    # A made-up log: an account adds, views and pays every hour for two days.
+    books, carts, items, _ = small_shop(spark)
+    log = [(3 * hour + step, T0 + dt.timedelta(hours=hour, minutes=10 * step), 77, action, 1, "1")
+           for hour in range(48) for step, action in enumerate(("add", "view", "pay"))]
+    spark.createDataFrame(log, schemas.CART_COMMANDS).coalesce(1).write.parquet(f"{tmp_path}/in")
+    job = OutcomeStream(CartStateStream(spark, books, carts, items, f"{tmp_path}/state"), f"{tmp_path}/state")
+    job.run(f"{tmp_path}/in")
+    # The same files under lost progress come as the same batch, which is marked already.
+    job.checkpoint = f"{tmp_path}/new_progress"
+    job.run(f"{tmp_path}/in")
+    assert sorted((r.seq, r.pay_seq) for r in job.so_far().collect()) == [(3 * h + 1, 3 * h + 2) for h in range(48)]
+
+
 def test_outcome_of_a_view_is_the_next_payment_in_time(spark):
     hour = dt.timedelta(hours=1)
     views = [(1, T0, 7), (3, T0 + hour, 7), (9, T0 + 5 * hour, 7), (10, T0, 8)]
