@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows, odd rows included."""
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter
@@ -155,9 +156,46 @@ def test_language_model_counts_and_beats_single_words(spark, docs):
     counts = Counter(w for i, t in TEXTS if i != 5 for w in [*(t or "").encode().lower().split(), None])
     assert {r["train_tokens"] for r in scored} == {sum(counts.values())}
     assert {r["n_tokens"] for r in scored if r["doc_id"] == 5} == {201}
+    total = sum(counts.values()) + len(counts) + 1
+    texts = {i: [*(t or "").encode().lower().split(), None] for i, t in TEXTS}
+    for r in scored:
+        if sum(i == r["doc_id"] for i, _ in TEXTS) == 1:
+            assert r["n_known"] == sum(w in counts for w in texts[r["doc_id"]])
+            assert abs(r["base_score"] - sum(math.log10((counts[w] + 1) / total) for w in texts[r["doc_id"]])) < 1e-6
     assert sum(r["score"] for r in scored) > sum(r["base_score"] for r in scored)
 
 
+def test_language_model_tells_words_of_one_class_apart_by_context(spark):
+    import random
+    # Made-up texts: each of 300 openings is followed by a word of its own; all words end in the same letter.
+    pick = random.Random(4)
+    pairs = [(f"left{i}a", f"right{i}a") for i in range(300)]
+    texts = [" ".join(w for _ in range(100) for w in pick.choice(pairs)) for _ in range(240)]
+    usual = " ".join(w for pair in pairs for w in pair)
+    swapped = " ".join(w for i, (left, _) in enumerate(pairs) for w in (left, pairs[i - 7][1]))
+    rows = [*enumerate(texts), (1000, usual), (1001, swapped)]
+    scored = {r["doc_id"]: r for r in language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= 1000).collect()}
+    assert abs(scored[1000]["base_score"] - scored[1001]["base_score"]) < 1e-6
+    assert scored[1000]["score"] > scored[1001]["score"] + 60
+
+
+def test_chances_of_the_words_of_a_class_add_up_to_one():
+    import numpy as np
+    random = np.random.default_rng(6)
+    words = np.unique(random.integers(0, 1 << 20, 500).astype(np.uint64) << np.uint64(44) | np.uint64(3))
+    mass = random.integers(2, 90, len(words))
+    first = np.zeros((18, 16), np.int64)
+    np.add.at(first[3], (words >> np.uint64(60)).astype(int), mass)
+    vocabulary = language_model.Vocabulary(words, mass - 1, *language_model.last_choices(words, mass, 4))
+    all_words, after = np.arange(len(words)), np.full((3, len(words)), 12345, np.uint32)
+    untrained = np.exp(language_model.WordModel(first).chances(after, vocabulary, all_words))
+    assert np.allclose(untrained, mass / mass.sum(), rtol=0.5) and abs(untrained.sum() - 1) < 1e-4
+    weights = random.normal(size=1 << language_model.WORD_BITS).astype(np.float32)
+    trained = np.exp(language_model.WordModel(first, weights).chances(after, vocabulary, all_words))
+    assert abs(trained.sum() - 1) < 1e-4 and not np.allclose(trained, untrained, rtol=0.5)
+
+
 def test_small_tables_give_all_neighbours(spark):
     import numpy as np
     x = np.random.default_rng(8).normal(size=(10, 24))
