@@ -15,6 +15,7 @@ their shared runs, and only those places travel back to the documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,52 +36,76 @@ _PARTS_ARROW = pa.schema([("group_id", pa.int32()), ("block", pa.int64()), ("key
 _SPANS_ARROW = pa.schema([("content_key", pa.binary()), ("spans", pa.list_(pa.int32()))])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
-    """Keys and texts of consecutive documents, about ``BLOCK_BYTES`` at a time."""
-    keys, texts, held = [], [], 0
+def _run_places(texts: list[bytes | None], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each text ends, in words, and the fingerprints and places of the runs inside the texts."""
+    words = [word_hashes.of((t or b"").split()) for t in texts]
+    ends = np.cumsum([len(w) for w in words], dtype=np.uint32)
+    prints = run_hashes(np.concatenate(words), window)
+    whole = np.ones(len(prints), bool)  # runs that stay inside one document
+    for end in ends.tolist():
+        whole[max(0, end - window + 1):end] = False
+    places = np.flatnonzero(whole).astype(np.uint32)
+    return ends, prints[places], places
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys and runs (see ``_run_places``) of consecutive documents, about ``BLOCK_BYTES`` of text at a time.
+
+    Texts are split a few at a time and not kept, so a task holds little more than the fingerprints.
+    """
+    keys: list[bytes] = []
+    parts: list[tuple[np.ndarray, ...]] = []
+    held = words = 0
+
+    def joined() -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        whole = b"".join(keys), *map(np.concatenate, zip(*parts))
+        keys.clear()
+        parts.clear()
+        return whole
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-            keys.append(key)
-            texts.append(text or b"")
-            held += len(texts[-1])
+        for some, column in zip(slices(batch.column(0)), slices(batch.column(1))):
+            texts = column.cast(pa.binary()).to_pylist()
+            ends, prints, places = _run_places(texts, window)
+            parts.append((ends + np.uint32(words), prints, places + np.uint32(words)))
+            keys += some.to_pylist()
+            words += int(ends[-1])
+            held += sum(len(t or b"") for t in texts)
             if held >= BLOCK_BYTES:
-                yield b"".join(keys), texts
-                keys, texts, held = [], [], 0
+                yield joined()
+                held = words = 0
     if keys:
-        yield b"".join(keys), texts
+        yield joined()
 
 
 def _run_fingerprints(window: int, groups: int):
+    bounds = np.array([(i << 64) // groups for i in range(1, groups)], np.uint64)
+
+    def parts(seed: int, keys: bytes, ends: np.ndarray, prints: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+        order = np.argsort(prints, kind="stable")
+        prints = prints[order]
+        places = places[order]
+        del order
+        first = np.ones(len(prints), bool)
+        first[1:] = prints[1:] != prints[:-1]
+        shared = ~first
+        shared[:-1] |= shared[1:]  # all copies within the block, the first one too
+        block = xxhash.xxh3_64_intdigest(keys, seed=seed) >> 1
+        yield block % groups, block, keys, pack(ends), None, pack(np.sort(places[shared]))
+        cuts = [0, *np.searchsorted(prints, bounds).tolist(), len(prints)]
+        for group, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a:
+                some = first[a:b]
+                yield group, block, None, None, pack(prints[a:b][some]), pack(places[a:b][some], rising=False)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        bounds = np.array([(i << 64) // groups for i in range(1, groups)], np.uint64)
-        for number, (keys, texts) in enumerate(_blocks(batches)):
-            words = [word_hashes.of(t.split()) for t in texts]
-            ends = np.cumsum([len(w) for w in words], dtype=np.uint32)
-            prints = run_hashes(np.concatenate(words), window)
-            whole = np.ones(len(prints), bool)  # runs that stay inside one document
-            for end in ends.tolist():
-                whole[max(0, end - window + 1):end] = False
-            places = np.flatnonzero(whole).astype(np.uint32)
-            prints = prints[places]
-            order = np.argsort(prints, kind="stable")
-            prints, places = prints[order], places[order]
-            first = np.ones(len(prints), bool)
-            first[1:] = prints[1:] != prints[:-1]
-            shared = ~first
-            shared[:-1] |= shared[1:]  # all copies within the block, the first one too
-            block = xxhash.xxh3_64_intdigest(keys, seed=(task << 20) + number) >> 1
-            parts = [(block % groups, block, keys, pack(ends), None, pack(np.sort(places[shared])))]
-            prints, places = prints[first], places[first]
-            cuts = [0, *np.searchsorted(prints, bounds).tolist(), len(prints)]
-            for group, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if b > a:
-                    parts.append((group, block, None, None, pack(prints[a:b]),
-                                  pack(places[a:b], rising=False)))
-            for i in range(0, len(parts), 64):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*parts[i:i + 64]), _PARTS_ARROW.types)],
-                    schema=_PARTS_ARROW)
+        seed = TaskContext.get().partitionId() << 20
+        for block in _blocks(batches, window):
+            found = parts(seed, *block)
+            del block
+            while some := list(islice(found, 64)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), _PARTS_ARROW.types)],
+                                                 schema=_PARTS_ARROW)
+            seed += 1
     return send
 
 

@@ -4,8 +4,12 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +154,21 @@ def test_toxicity_learns_held_out_labels(spark):
     assert {r[0] for r in docs.select(toxicity.toxicity_score(untrained)).collect()} == {0.5}
 
 
+def test_fingerprints_of_a_large_block_take_little_memory(monkeypatch):
+    monkeypatch.setattr(repeats, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    numbers = np.random.default_rng(1).integers(0, 50_000, (5_000, 600)).tolist()
+    texts = pa.RecordBatch.from_pydict({"key": [i.to_bytes(32) for i in range(5_000)],
+                                        "text": [" ".join(map(str, row)) for row in numbers]})
+    tracemalloc.start()
+    try:
+        sent = sum(batch.num_rows for batch in repeats._run_fingerprints(35, 16)(iter([texts])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent >= 17
+    assert most < 130e6  # for 17 MB of text
+
+
 def test_language_model_counts_and_beats_single_words(spark, docs):
     scored = language_model.score_texts(docs, F.col("doc_id") == 5).collect()
     assert len(scored) == len(TEXTS)
