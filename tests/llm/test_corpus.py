@@ -1,9 +1,11 @@
 """Corpus operators against brute force on small rows, odd rows included."""
 
+import gc
 import hashlib
 import math
 import os
 import re
+import time
 import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bindery.llm import bpe, contamination, language_model, main_text, near_duplicates, neighbours
 from bindery.llm import repeats, token_counts, toxicity, web_archive
+from bindery.llm.common import store
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven grey cats watch from an old stone wall".split()
 
@@ -169,6 +172,21 @@ def test_fingerprints_of_a_large_block_take_little_memory(monkeypatch):
     assert most < 130e6  # for 17 MB of text
 
 
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    def shuffled():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(
+            ).getAllFiles().mkString(" ").count("/shuffle_")
+    gc.collect()
+    before = shuffled()
+    stored = store(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).agg(F.sum("id").alias("n")), "stored_table")
+    for _ in range(50):  # the files are deleted in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert stored.count() == 100
+
+
 def test_language_model_counts_and_beats_single_words(spark, docs):
     scored = language_model.score_texts(docs, F.col("doc_id") == 5).collect()
     assert len(scored) == len(TEXTS)
